@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf, udtf
 
 
-@pandas_udf("int")
+@pandas_udf(T.IntegerType())
 def text_length(text: pd.Series) -> pd.Series:
     """Number of Unicode code points of each string (null stays null)."""
     return text.str.len().astype("Int32")
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def weighted_mean(total: pd.Series, count: pd.Series) -> float:
     """Mean from partial (sum, count) pairs; null when the count is 0.
 
@@ -30,7 +31,9 @@ def weighted_mean(total: pd.Series, count: pd.Series) -> float:
     return float(total.sum()) / float(n) if n else None
 
 
-@udtf(returnType="word: string, length: int", useArrow=True)
+@udtf(returnType=T.StructType([T.StructField("word", T.StringType()),
+                               T.StructField("length", T.IntegerType())]),
+      useArrow=True)
 class SplitParts:
     """Pieces of a string cut at '_' with their lengths.
 

@@ -32,25 +32,40 @@ def access_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine
 
 
-def counted_gets(spark: SparkSession, data_dir: str, width: int | None = None) -> DataFrame:
-    """GET requests with the range of window ends each one still counts in.
+def get_requests(lines: DataFrame) -> DataFrame:
+    """Valid GET requests as ``seq, url, t`` (t in epoch seconds)."""
+    requests, _ = parse_access_log(lines)
+    return requests.where(F.col("method") == "GET") \
+        .select("seq", "url", F.unix_seconds("ts").alias("t"))
+
+
+def window_ranges(gets: DataFrame, carry: int | None = None,
+                  width: int | None = None) -> DataFrame:
+    """Tag each request with the window ends it still counts in.
 
     The watermark a request meets is the largest event time among earlier
-    requests (seq order) minus the 1 s delay; a window still accepts it until
-    the watermark passes its end plus 60 s of allowed lateness. Window ends are
-    multiples of 5 s in ``(ts, ts + 600]``; adds ``_lo`` and ``_hi``, the first
-    and last end that count the request (``_lo > _hi``: too late for all).
+    requests (seq order, plus ``carry`` - the largest time of earlier
+    batches, if any) minus the 1 s delay; a window still accepts the request
+    until the watermark passes its end plus 60 s of allowed lateness. Window
+    ends are multiples of 5 s in ``(t, t + 600]``. Adds ``_lo`` and ``_hi``,
+    the first and last end that count the request (``_lo > _hi``: too late
+    for all of them).
     """
-    requests, _ = parse_access_log(read_table(spark, data_dir, "access_log"))
-    gets = requests.where(F.col("method") == "GET") \
-        .select("seq", "url", F.unix_seconds("ts").alias("t"))
-    marked = watermark_before(gets, "t", "seq", DELAY, "_wm", width)
+    marked = watermark_before(gets, "t", "seq", 0, "_max", width)
+    if carry is not None:
+        marked = marked.withColumn("_max", F.greatest(F.col("_max"), F.lit(carry)))
+    wm = F.col("_max") - DELAY
     pane_end = F.col("t") - F.pmod(F.col("t"), F.lit(SLIDE)) + SLIDE
     # smallest multiple of SLIDE strictly greater than wm - LATENESS
-    floor_ok = F.col("_wm") - LATENESS
+    floor_ok = wm - LATENESS
     first_open = floor_ok - F.pmod(floor_ok, F.lit(SLIDE)) + SLIDE
-    lo = F.when(F.col("_wm").isNull(), pane_end).otherwise(F.greatest(pane_end, first_open))
-    return marked.withColumn("_lo", lo).withColumn("_hi", pane_end + SIZE - SLIDE)
+    lo = F.when(F.col("_max").isNull(), pane_end).otherwise(F.greatest(pane_end, first_open))
+    return marked.withColumn("_lo", lo).withColumn("_hi", pane_end + SIZE - SLIDE).drop("_max")
+
+
+def counted_gets(spark: SparkSession, data_dir: str, width: int | None = None) -> DataFrame:
+    """GET requests of the access log tagged by :func:`window_ranges`."""
+    return window_ranges(get_requests(read_table(spark, data_dir, "access_log")), None, width)
 
 
 def too_late_requests(spark: SparkSession, data_dir: str,
@@ -60,8 +75,8 @@ def too_late_requests(spark: SparkSession, data_dir: str,
     return rows.where(F.col("_lo") > F.col("_hi")).select("seq", "url", "t")
 
 
-def rank_urls(counted: DataFrame) -> DataFrame:
-    """Top 5 urls per window end from requests tagged with ``_lo``/``_hi``.
+def window_counts(counted: DataFrame) -> DataFrame:
+    """Counted requests per (window end, url) as ``_end, url, views``.
 
     Requests are counted per (url, first end, last end) - for on-time rows
     that is a 5 s pane - and only those counts are fanned out to windows.
@@ -69,12 +84,21 @@ def rank_urls(counted: DataFrame) -> DataFrame:
     grouped = counted.where(F.col("_lo") <= F.col("_hi")) \
         .groupBy("url", "_lo", "_hi").agg(F.count(F.lit(1)).alias("n"))
     fanned = grouped.withColumn("_end", F.explode(F.sequence("_lo", "_hi", F.lit(SLIDE).cast("long"))))
-    per_window = fanned.groupBy("_end", "url").agg(F.sum("n").alias("views"))
+    return fanned.groupBy("_end", "url").agg(F.sum("n").alias("views"))
+
+
+def rank_windows(per_window: DataFrame) -> DataFrame:
+    """Top 5 urls per window end (ties by url), as the output rows."""
     ranked = top_n(per_window, ["_end"], [F.col("views").desc(), F.col("url").asc()], TOP)
     return ranked.select(F.timestamp_seconds("_end").alias("window_end"), "rank", "url",
                          F.col("views").cast("long").alias("views"))
 
 
+def rank_urls(counted: DataFrame) -> DataFrame:
+    """Top 5 urls per window end from requests tagged with ``_lo``/``_hi``."""
+    return rank_windows(window_counts(counted))
+
+
 def hot_urls(spark: SparkSession, data_dir: str, width: int | None = None) -> DataFrame:
     """Top 5 GET urls per 10-minute window sliding 5 s, with lateness rules."""
     return rank_urls(counted_gets(spark, data_dir, width))

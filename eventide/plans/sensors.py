@@ -286,7 +286,8 @@ def sensor_count_sliding_full(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------------------ time windows
 
-_WINDOW_AGGS = [Agg("readings", "count"), Agg("vc_sum", "sum", F.col("vc").cast("long"))]
+def _window_aggs() -> list[Agg]:
+    return [Agg("readings", "count"), Agg("vc_sum", "sum", F.col("vc").cast("long"))]
 
 
 def _event_window_rows(df: DataFrame, size: int) -> DataFrame:
@@ -308,19 +309,19 @@ def _with_arrival_us(df: DataFrame) -> DataFrame:
 def sensor_tumbling_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and level sum per sensor in 5 s event-time windows."""
     return _event_window_rows(
-        tumble(readings(spark, data_dir), ["id"], "ts", 5, _WINDOW_AGGS), 5)
+        tumble(readings(spark, data_dir), ["id"], "ts", 5, _window_aggs()), 5)
 
 
 def sensor_hopping_6s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and level sum per sensor in 6 s event-time windows every 2 s."""
     return _event_window_rows(
-        hop(readings(spark, data_dir), ["id"], "ts", 6, 2, _WINDOW_AGGS), 6)
+        hop(readings(spark, data_dir), ["id"], "ts", 6, 2, _window_aggs()), 6)
 
 
 def sensor_sessions_5s(spark: SparkSession, data_dir: str,
                        width: int | None = None) -> DataFrame:
     """Event-time sessions per sensor closed by 5 s without a reading."""
-    out = sessions(readings(spark, data_dir), ["id"], "ts", 5, _WINDOW_AGGS, width)
+    out = sessions(readings(spark, data_dir), ["id"], "ts", 5, _window_aggs(), width)
     return out.select("id", F.timestamp_seconds("_start").alias("session_start"),
                       F.timestamp_seconds(F.col("_last") + 5).alias("session_end"),
                       "readings", "vc_sum")
@@ -330,14 +331,14 @@ def arrival_tumbling_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor in 5 s windows of arrival (processing) time."""
     df = _with_arrival_us(readings(spark, data_dir))
     return _arrival_window_rows(
-        tumble(df, ["id"], "_arrival_us", 5 * SECOND_US, _WINDOW_AGGS), 5 * SECOND_US)
+        tumble(df, ["id"], "_arrival_us", 5 * SECOND_US, _window_aggs()), 5 * SECOND_US)
 
 
 def arrival_hopping_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor in 5 s arrival-time windows starting every 2 s."""
     df = _with_arrival_us(readings(spark, data_dir))
     return _arrival_window_rows(
-        hop(df, ["id"], "_arrival_us", 5 * SECOND_US, 2 * SECOND_US, _WINDOW_AGGS),
+        hop(df, ["id"], "_arrival_us", 5 * SECOND_US, 2 * SECOND_US, _window_aggs()),
         5 * SECOND_US)
 
 
@@ -345,7 +346,7 @@ def arrival_sessions_5s(spark: SparkSession, data_dir: str,
                         width: int | None = None) -> DataFrame:
     """Arrival-time sessions per sensor closed by 5 s without a reading."""
     df = _with_arrival_us(readings(spark, data_dir))
-    out = sessions(df, ["id"], "_arrival_us", 5 * SECOND_US, _WINDOW_AGGS, width)
+    out = sessions(df, ["id"], "_arrival_us", 5 * SECOND_US, _window_aggs(), width)
     return out.select("id", F.timestamp_micros("_start").alias("session_start"),
                       F.timestamp_micros(F.col("_last") + 5 * SECOND_US).alias("session_end"),
                       "readings", "vc_sum")
