@@ -21,7 +21,8 @@ def count_tumble(df: DataFrame, keys: list[str], n_col: str, size: int,
     Group ``k`` holds positions ``size*k - size + 1`` to ``size*k``; a final,
     unfinished group gives nothing. Adds ``group_no``.
     """
-    grouped = (df.withColumn("group_no", F.floor((F.col(n_col) - 1) / size).cast("long") + 1)
+    first_of_group = F.col(n_col) - 1 - F.pmod(F.col(n_col) - 1, F.lit(size))
+    grouped = (df.withColumn("group_no", (first_of_group / size).cast("long") + 1)
                .groupBy(*keys, "group_no")
                .agg(F.count(F.lit(1)).alias("_size"), *aggs))
     return grouped.where(F.col("_size") == size).drop("_size")

@@ -55,6 +55,16 @@ class Agg:
         return F.col(self.expr) if isinstance(self.expr, str) else self.expr
 
 
+def chunk_of(col: Column, width: int) -> Column:
+    """Id of the chunk holding ``col``: its first value, ``col - pmod(col, width)``.
+
+    Exact long arithmetic (no division through doubles), ordered like the
+    chunks themselves.
+    """
+    w = F.lit(width).cast("long")
+    return col - F.pmod(col, w)
+
+
 def chunk_width(df: DataFrame, order_col: str,
                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> int:
     """A chunk width (in order-column units) giving about ``rows_per_chunk`` rows.
@@ -120,7 +130,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
         width = chunk_width(df, order[0])
     first = order[0]
     tmp = {a.name: f"_v_{a.name}" for a in aggs}
-    staged = df.withColumn(CHUNK, F.floor(F.col(first) / F.lit(width)).cast("long"))
+    staged = df.withColumn(CHUNK, chunk_of(F.col(first), width))
     for a in aggs:
         staged = staged.withColumn(tmp[a.name], a.column())
 

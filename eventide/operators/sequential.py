@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import Agg, CHUNK, chunk_width, running
+from eventide.operators.scan import Agg, CHUNK, chunk_of, chunk_width, running
 
 
 def _sorted_pieces(df: DataFrame, group: list[str], order: str) -> DataFrame:
@@ -149,7 +149,7 @@ def running_top_k(df: DataFrame, keys: list[str], value: str, k: int,
     """
     if width is None:
         width = chunk_width(df, seq)
-    staged = df.withColumn(CHUNK, F.floor(F.col(seq) / F.lit(width)).cast("long"))
+    staged = df.withColumn(CHUNK, chunk_of(F.col(seq), width))
     per_chunk = (staged.groupBy(*keys, CHUNK)
                  .agg(F.slice(F.sort_array(F.collect_list(value), False), 1, k).alias("_best")))
     key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields}

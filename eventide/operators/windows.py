@@ -53,7 +53,8 @@ def hop(df: DataFrame, keys: list[str], time_col: str, size: int, slide: int,
     panes = tumble(df, keys, time_col, pane, aggs)
     t = F.col("_start")
     last = t - F.pmod(t, F.lit(slide))
-    first = (F.floor((t - F.lit(size)) / F.lit(slide)) + 1).cast("long") * F.lit(slide)
+    lower = t - F.lit(size)
+    first = lower - F.pmod(lower, F.lit(slide)) + F.lit(slide)
     fanned = panes.withColumn("_start", F.explode(F.sequence(first, last, F.lit(slide).cast("long"))))
     return (fanned.groupBy(*keys, "_start")
             .agg(*[_merge(a.op, F.col(a.name)).alias(a.name) for a in aggs]))

@@ -68,11 +68,15 @@ def counted_gets(spark: SparkSession, data_dir: str, width: int | None = None) -
     return window_ranges(get_requests(read_table(spark, data_dir, "access_log")), None, width)
 
 
-def too_late_requests(spark: SparkSession, data_dir: str,
-                      width: int | None = None) -> DataFrame:
-    """Side output: GET requests too late for every window that contains them."""
+def hot_url_late_requests(spark: SparkSession, data_dir: str,
+                          width: int | None = None) -> DataFrame:
+    """Side output: GET requests too late for every window that contains them.
+
+    Columns: seq, url, ts (event time).
+    """
     rows = counted_gets(spark, data_dir, width)
-    return rows.where(F.col("_lo") > F.col("_hi")).select("seq", "url", "t")
+    return rows.where(F.col("_lo") > F.col("_hi")) \
+        .select("seq", "url", F.timestamp_seconds("t").alias("ts"))
 
 
 def window_counts(counted: DataFrame) -> DataFrame:
