@@ -65,6 +65,15 @@ def chunk_of(col: Column, width: int) -> Column:
     return col - F.pmod(col, w)
 
 
+def positions_width() -> int:
+    """Chunk width for scans ordered by a per-key position (1, 2, 3, ...).
+
+    Positions rise by one per row, so this width alone bounds a chunk to
+    ``DEFAULT_ROWS_PER_CHUNK`` rows of a key; no data statistics are needed.
+    """
+    return DEFAULT_ROWS_PER_CHUNK
+
+
 def chunk_width(df: DataFrame, order_col: str,
                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> int:
     """A chunk width (in order-column units) giving about ``rows_per_chunk`` rows.

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import Agg, CHUNK, chunk_of, chunk_width, running
+from eventide.operators.scan import Agg, CHUNK, chunk_of, chunk_width, positions_width, running
 
 
 def _sorted_pieces(df: DataFrame, group: list[str], order: str) -> DataFrame:
@@ -190,14 +190,14 @@ def running_top_k(df: DataFrame, keys: list[str], value: str, k: int,
         lambda pdf: scan(pdf), out_schema)
 
 
-def runs_between(df: DataFrame, keys: list[str], breaker: str, name: str = "_run",
-                 width: int | None = None) -> DataFrame:
+def runs_between(df: DataFrame, keys: list[str], breaker: str,
+                 name: str = "_run") -> DataFrame:
     """Number the pieces of each key cut *after* rows where ``breaker`` is true.
 
     A breaking row belongs to the piece it ends. Computed as the count of
     breaking rows with smaller position, via the segmented scan over ``n``.
     """
     counted = running(df, keys, ["n"], [Agg("_breaks", "sum", F.col(breaker).cast("int"))],
-                      frame="rows", width=width)
+                      frame="rows", width=positions_width())
     return counted.withColumn(
         name, F.col("_breaks") - F.col(breaker).cast("long")).drop("_breaks")

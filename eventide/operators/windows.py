@@ -18,7 +18,7 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import Agg, running
+from eventide.operators.scan import Agg, chunk_width, running
 
 
 def _agg(op: str, col: Column) -> Column:
@@ -72,6 +72,7 @@ def sessions(df: DataFrame, keys: list[str], time_col: str, gap: int,
     """
     per_time = (df.groupBy(*keys, time_col)
                 .agg(*[_agg(a.op, _expr(a)).alias(a.name) for a in aggs]))
+    width = width or chunk_width(df, time_col)
     with_prev = running(per_time, keys, [time_col], [Agg("_prev_t", "max", time_col)],
                         frame="before", width=width)
     starts = with_prev.withColumn(
@@ -96,3 +97,82 @@ def top_n(df: DataFrame, group: list[str], order: list[Column], n: int,
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w))
             .where(F.col(rank_col) <= n))
+
+
+SPAN_STEPS_PER_CHUNK = 1 << 14
+
+
+def span_totals(df: DataFrame, keys: list[str], lo_col: str, hi_col: str, step: int,
+                aggs: list[Agg], width: int | None = None) -> DataFrame:
+    """Additive totals at every point a row covers, without fanning rows out.
+
+    Each row adds its aggregates (``count`` or ``sum``) to every point
+    ``lo, lo + step, ..., hi`` of its key. Instead of copying rows to points
+    and shuffling the copies, rows become change points: ``+value`` at ``lo``
+    and ``-value`` at ``hi + step``. A running sum over the change points of a
+    key (a segmented scan) gives the totals of each run of points up to the
+    next change point, and the points of each run are generated map-side.
+
+    Returns ``keys``, ``_point`` and one column per aggregate, for every point
+    covered by at least one row. ``sum`` is null where all covering values are
+    null. Change points are chunked by a fixed span of points (default 16384
+    steps), which bounds every chunk to 2 x 16384 change points per key
+    whatever the data volume.
+    """
+    width = width or step * SPAN_STEPS_PER_CHUNK
+    deltas = {"_rows": F.lit(1).cast("long")}
+    for a in aggs:
+        if a.op == "count":
+            deltas[a.name] = (F.lit(1) if a.expr is None else
+                              F.when(a.column().isNotNull(), 1).otherwise(0)).cast("long")
+        elif a.op == "sum":
+            deltas[a.name] = a.column().cast("long")
+            deltas[f"_n_{a.name}"] = F.when(a.column().isNotNull(), 1).otherwise(0).cast("long")
+        else:
+            raise ValueError("span_totals takes count and sum only")
+    staged = df.select(*keys, F.col(lo_col).alias("_lo"), F.col(hi_col).alias("_hi"),
+                       *[v.alias(k) for k, v in deltas.items()]).where(F.col("_lo") <= F.col("_hi"))
+    names = list(deltas)
+    opens = staged.groupBy(*keys, F.col("_lo").alias("_point")).agg(
+        *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in names])
+    closes = staged.groupBy(*keys, (F.col("_hi") + step).alias("_point")).agg(
+        *[(-F.sum(F.coalesce(F.col(c), F.lit(0)))).alias(c) for c in names])
+    changes = opens.unionByName(closes).groupBy(*keys, "_point").agg(
+        *[F.sum(c).alias(c) for c in names])
+    level = running(changes, keys, ["_point"], [Agg(f"_cum{c}", "sum", c) for c in names],
+                    frame="range", width=width)
+    following = running(changes.select(*keys, "_point", (-F.col("_point")).alias("_neg")),
+                        keys, ["_neg"], [Agg("_next_neg", "max", "_neg")],
+                        frame="before", width=width)
+    runs = level.join(following.select(*keys, "_point", (-F.col("_next_neg")).alias("_next")),
+                      [*keys, "_point"]).where(F.col("_cum_rows") > 0)
+    points = runs.withColumn("_point", F.explode(
+        F.sequence(F.col("_point"), F.col("_next") - step, F.lit(step).cast("long"))))
+    outs = []
+    for a in aggs:
+        if a.op == "count":
+            outs.append(F.col(f"_cum{a.name}").alias(a.name))
+        else:
+            outs.append(F.when(F.col(f"_cum_n_{a.name}") > 0, F.col(f"_cum{a.name}"))
+                        .alias(a.name))
+    return points.select(*keys, "_point", *outs)
+
+
+def hop_additive(df: DataFrame, keys: list[str], time_col: str, size: int, slide: int,
+                 aggs: list[Agg], width: int | None = None) -> DataFrame:
+    """Hopping windows of additive aggregates through change points; adds ``_start``.
+
+    Same result as :func:`hop` for ``count``/``sum``. Rows are aggregated per
+    pane, and each pane covers the window starts ``(p - size, p]``; see
+    :func:`span_totals`. Suited to dense windows (many windows per row).
+    """
+    pane = gcd(size, slide)
+    panes = tumble(df, keys, time_col, pane, aggs)
+    t = F.col("_start")
+    lower = t - F.lit(size)
+    ranged = panes.withColumn("_first", lower - F.pmod(lower, F.lit(slide)) + F.lit(slide)) \
+        .withColumn("_last", t - F.pmod(t, F.lit(slide)))
+    merged = [Agg(a.name, "sum", a.name) for a in aggs]  # pane partials add up
+    out = span_totals(ranged, keys, "_first", "_last", slide, merged, width)
+    casts = [F.col(a.name).cast("long").alias(a.name) for a in aggs]
+    return out.select(*keys, F.col("_point").alias("_start"), *casts)

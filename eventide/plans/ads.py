@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import local_day
 from eventide.operators.scan import Agg, position
-from eventide.operators.windows import hop
+from eventide.operators.windows import hop_additive
 from eventide.sources.tables import read_table
 
 CLICK_LIMIT = 100
@@ -66,8 +66,8 @@ def fraud_filtered_clicks(spark: SparkSession, data_dir: str,
     return click_fraud(clicks(spark, data_dir), drop=True, width=width)[0]
 
 
-def _province_windows(df: DataFrame) -> DataFrame:
-    counts = hop(df, ["province"], "ts", 3600, 5, [Agg("clicks", "count")])
+def _province_windows(df: DataFrame, width: int | None = None) -> DataFrame:
+    counts = hop_additive(df, ["province"], "ts", 3600, 5, [Agg("clicks", "count")], width)
     return counts.select(F.timestamp_seconds(F.col("_start") + 3600).alias("window_end"),
                          "province", F.col("clicks").cast("long").alias("clicks"))
 
@@ -75,8 +75,10 @@ def _province_windows(df: DataFrame) -> DataFrame:
 def windowed_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per province in one-hour windows sliding by five seconds.
 
-    Clicks are counted per province and 5-second pane first, and only pane
-    counts are fanned out to the 720 windows containing them.
+    Clicks are counted per province and 5-second pane; each pane becomes two
+    change points (where its 720 windows begin and end), a running sum over
+    the change points gives every window's count, and the windows are
+    generated map-side, with no shuffle of the 720-fold output.
     """
     return _province_windows(clicks(spark, data_dir).select("province", "ts"))
 
@@ -85,4 +87,4 @@ def filtered_windowed_ad_clicks(spark: SparkSession, data_dir: str,
                                 width: int | None = None) -> DataFrame:
     """Sliding-window clicks per province after the blacklist filter."""
     kept = click_fraud(clicks(spark, data_dir), drop=True, width=width)[0]
-    return _province_windows(kept.select("province", "ts"))
+    return _province_windows(kept.select("province", "ts"), width)

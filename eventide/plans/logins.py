@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import Agg, position, previous_row, running
+from eventide.operators.scan import Agg, chunk_width, position, previous_row, running
 from eventide.operators.sequential import failure_bursts, runs_between
 from eventide.sources.tables import read_table
 
@@ -46,8 +46,9 @@ def login_first_failure_pair(spark: SparkSession, data_dir: str,
     consecutive failures of the same streak form pairs, and the first pair
     whose signed gap is at most 2 s is the streak's alert.
     """
-    df = logins(spark, data_dir).withColumn(
-        "_success", (F.col("event_type") == F.lit("success")).cast("long"))
+    base = logins(spark, data_dir)
+    width = width or chunk_width(base, "seq")
+    df = base.withColumn("_success", (F.col("event_type") == F.lit("success")).cast("long"))
     streaked = running(df, ["user_id"], ["seq"], [Agg("_succ", "sum", "_success")],
                        frame="rows", width=width) \
         .withColumn("streak", F.col("_succ") - F.col("_success"))
@@ -85,5 +86,5 @@ def login_failure_bursts(spark: SparkSession, data_dir: str,
     df = logins(spark, data_dir).withColumn("_fail", _is_fail())
     ranked = position(df, ["user_id"], ["seq"], "n", width) \
         .withColumn("_other", ~F.col("_fail"))
-    pieces = runs_between(ranked, ["user_id"], "_other", "_run", width)
+    pieces = runs_between(ranked, ["user_id"], "_other", "_run")
     return failure_bursts(pieces, ["user_id", "_run"], WITHIN)

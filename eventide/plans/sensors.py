@@ -395,7 +395,7 @@ def sensor_no_drop_alerts(spark: SparkSession, data_dir: str,
     ranked = position(levelled(spark, data_dir), ["id"], ["seq"], "n", width)
     paired = previous_row(ranked, ["id"], "n", ["vc"])
     flagged = paired.withColumn("_fall", F.coalesce(F.col("vc") < F.col("prev_vc"), F.lit(False)))
-    pieces = runs_between(flagged, ["id"], "_fall", "_run", width) \
+    pieces = runs_between(flagged, ["id"], "_fall", "_run") \
         .withColumn("_keep", ~F.col("_fall")) \
         .withColumn("_a_us", F.unix_micros("arrival_ts"))
     alerts = deadline_alerts(pieces, ["id", "_run"], "seq", "_a_us", "_keep",

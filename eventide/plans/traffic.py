@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.hashing import polynomial_hash_bits
 from eventide.operators.lateness import classify_lateness
-from eventide.operators.scan import Agg, running
+from eventide.operators.scan import Agg, chunk_width, running
 from eventide.operators.windows import hop, top_n, tumble
 from eventide.sources.tables import read_table
 
@@ -121,6 +121,7 @@ def running_hourly_visitors(spark: SparkSession, data_dir: str,
     """
     views = page_views(spark, data_dir).select(
         "seq", "user_id", _hour().alias("_start"))
+    width = width or chunk_width(views, "seq")
     firsts = (views.groupBy("_start", "user_id").agg(F.min("seq").alias("seq"))
               .select("_start", "seq", F.lit(None).cast("long").alias("user_id"),
                       F.lit(1).alias("_new"), F.lit(False).alias("_is_view")))

@@ -156,3 +156,15 @@ def test_running_top_k(frame, rows, width):
             want.append((key, seq, *(top + [None] * (3 - len(top)))))
     want = sorted(set(want))
     assert sorted(set(got)) == want
+
+
+@pytest.mark.parametrize("size,slide", [(6, 2), (7, 2), (10, 5), (60, 5)])
+@pytest.mark.parametrize("width", [3, 100000])
+def test_hop_additive_equals_hop(frame, size, slide, width):
+    aggs = [Agg("n", "count"), Agg("s", "sum", "v")]
+    from eventide.operators.windows import hop_additive
+    want = sorted(tuple(r) for r in hop(frame, ["k"], "t", size, slide, aggs)
+                  .select("k", "_start", "n", "s").collect())
+    got = sorted(tuple(r) for r in hop_additive(frame, ["k"], "t", size, slide, aggs, width)
+                 .select("k", "_start", "n", "s").collect())
+    assert got == want
