@@ -60,3 +60,15 @@ def deliver(df: DataFrame, send: Callable[[list], None], batch_size: int = 500)
             send(batch)
 
     df.foreachPartition(per_partition)
+
+
+def write_console(df: DataFrame, label: str | None = None, rows: int = 20):
+    """Print rows for a person to read: ``show`` for a batch, the console sink
+    (returned unstarted) for a stream; ``label`` names the output."""
+    if df.isStreaming:
+        writer = df.writeStream.format("console").option("truncate", "false")
+        return writer.queryName(label) if label else writer
+    if label:
+        print(label)
+    df.show(rows, truncate=False)
+    return None

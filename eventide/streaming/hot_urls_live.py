@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.plans.access import LATENESS, DELAY, get_requests, rank_windows, \
     window_counts, window_ranges
 from eventide.session import work_dir
-from eventide.sinks.store import KeyedStore, _exists, _list_dir
+from eventide.sinks.store import KeyedStore, list_names, path_exists
 from eventide.sources.streams import stream_table
 from eventide.streaming.runner import run_available, start
 
@@ -50,8 +50,8 @@ class LiveRanking:
 
     def _previous(self, batch_id: int) -> tuple[DataFrame, int | None]:
         done = []
-        for name in _list_dir(self.spark, os.path.join(self.folder, "state")):
-            if name.startswith("v-") and int(name[2:]) < batch_id and _exists(
+        for name in list_names(self.spark, os.path.join(self.folder, "state")):
+            if name.startswith("v-") and int(name[2:]) < batch_id and path_exists(
                     self.spark, os.path.join(self.folder, "state", name, "counts", "_SUCCESS")):
                 done.append(int(name[2:]))
         if not done:
