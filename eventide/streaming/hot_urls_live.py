@@ -7,8 +7,10 @@ Each micro-batch of raw log lines (in arrival order) is processed in
    the largest event time of all earlier requests (this batch's earlier rows
    plus the maximum carried from previous batches).
 2. Their counts per (window end, url) are added to the open-window counts.
-3. Every window the batch touched is re-ranked and its top 5 upserted into
-   the rankings table, replacing the earlier ranking of that window.
+3. Every window the batch touched is re-ranked and its top 5 written as this
+   batch's ranking delta; reading the rankings takes, per window and rank,
+   the row of the latest batch, so later rankings replace earlier ones while
+   each batch writes only what it touched.
 4. Windows whose end plus 61 s lies at or below the new maximum can never
    change again; their counts are released from the state.
 
@@ -28,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.plans.access import LATENESS, DELAY, get_requests, rank_windows, \
     window_counts, window_ranges
 from eventide.session import work_dir
-from eventide.sinks.store import KeyedStore, list_names, path_exists
+from eventide.sinks.store import latest_per_key, list_names, path_exists
 from eventide.sources.streams import stream_table
 from eventide.streaming.runner import run_available, start
 
@@ -43,7 +45,7 @@ class LiveRanking:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.rankings = KeyedStore(spark, os.path.join(folder, "rankings"))
+        self.rankings = os.path.join(folder, "rankings")
 
     def _state_path(self, batch_id: int) -> str:
         return os.path.join(self.folder, "state", f"v-{batch_id:012d}")
@@ -77,8 +79,8 @@ class LiveRanking:
                       .agg(F.sum("views").alias("views"))).persist()
             touched = fresh.select("_end").distinct()
             ranked = rank_windows(merged.join(touched, "_end", "left_semi"))
-            self.rankings.upsert(ranked.withColumn("_batch", F.lit(batch_id).cast("long")),
-                                 ["window_end", "rank"], ["_batch"])
+            ranked.withColumn("_batch", F.lit(batch_id).cast("long")) \
+                .write.mode("overwrite").parquet(os.path.join(self.rankings, f"batch={batch_id}"))
             keep = merged if new_max is None else merged.where(
                 F.col("_end") + (DELAY + LATENESS) > F.lit(new_max))
             path = self._state_path(batch_id)
@@ -91,11 +93,14 @@ class LiveRanking:
             batch.unpersist()
 
     def result(self) -> DataFrame:
-        current = self.rankings.current()
-        if current is None:
+        """Current rankings: per window and rank, the latest batch's row."""
+        if not path_exists(self.spark, self.rankings):
             return self.spark.createDataFrame(
                 [], "window_end timestamp, rank int, url string, views bigint")
-        return current.select("window_end", "rank", "url", "views")
+        deltas = self.spark.read.parquet(self.rankings)
+        latest = latest_per_key(deltas.select("window_end", "rank", "url", "views", "_batch"),
+                                ["window_end", "rank"], ["_batch"])
+        return latest.select("window_end", "rank", "url", "views")
 
 
 def start_hot_urls_live(lines: DataFrame, state: LiveRanking, checkpoint: str,
