@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import local_day
 from eventide.operators.scan import Agg, position
-from eventide.operators.windows import hop_additive
+from eventide.operators.windows import hop, hop_additive, top_n
 from eventide.sources.tables import read_table
 
 CLICK_LIMIT = 100
@@ -88,3 +88,18 @@ def filtered_windowed_ad_clicks(spark: SparkSession, data_dir: str,
     """Sliding-window clicks per province after the blacklist filter."""
     kept = click_fraud(clicks(spark, data_dir), drop=True, width=width)[0]
     return _province_windows(kept.select("province", "ts"), width)
+
+
+def province_hot_ads(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Top 3 ads per province by clicks in one-hour windows sliding 5 minutes.
+
+    Clicks are counted per (province, ad, 5-minute pane), fanned out to the
+    12 windows containing each pane, and ranked per (window, province) with a
+    group limit applied before the shuffle; ties go to the smaller ad id.
+    """
+    counts = hop(clicks(spark, data_dir).select("province", "ad_id", "ts"),
+                 ["province", "ad_id"], "ts", 3600, 300, [Agg("clicks", "count")])
+    ranked = top_n(counts, ["_start", "province"],
+                   [F.col("clicks").desc(), F.col("ad_id").asc()], n)
+    return ranked.select(F.timestamp_seconds(F.col("_start") + 3600).alias("window_end"),
+                         "province", "rank", "ad_id", F.col("clicks").cast("long").alias("clicks"))

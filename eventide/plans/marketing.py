@@ -28,3 +28,24 @@ def typed_marketing_events(messages: DataFrame, value_col: str = "value") -> Dat
     rows = parse_csv_messages(messages, MARKETING_RECORD, value_col)
     return rows.select("user_id", "behavior", "channel",
                        F.timestamp_millis("ts_ms").alias("event_time"))
+
+
+FUNNEL_STEPS = ["download", "install", "update", "uninstall"]
+
+
+def hourly_channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour and channel: events of each behaviour as one row.
+
+    Behaviours are matched exactly (variants in case or blanks are not
+    counted); a null channel is its own group. One pass, a partial aggregate
+    per (hour, channel) and a pivot over the four fixed behaviours.
+    """
+    ev = read_table(spark, data_dir, "marketing_events")
+    t = F.floor(F.col("ts_ms") / 1000).cast("long")
+    hour = t - F.pmod(t, F.lit(3600))
+    per = (ev.where(F.col("behavior").isin(FUNNEL_STEPS))
+           .groupBy(hour.alias("_start"), "channel")
+           .pivot("behavior", FUNNEL_STEPS).agg(F.count(F.lit(1))))
+    return per.select(F.timestamp_seconds("_start").alias("window_start"), "channel",
+                      *[F.coalesce(F.col(b), F.lit(0)).cast("long").alias(f"{b}s")
+                        for b in FUNNEL_STEPS])
