@@ -8,6 +8,8 @@ rows, because the stream delivers them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from eventide.functions.hashing import polynomial_hash_bits
 from eventide.operators.lateness import classify_lateness
 from eventide.operators.scan import Agg, chunk_width, running
 from eventide.operators.windows import hop, top_n, tumble
+from eventide.session import work_dir
 from eventide.sources.tables import read_table
 
 HOUR = 3600
@@ -254,7 +257,16 @@ def too_late_rows(spark: SparkSession, data_dir: str, width: int | None = None)
 # ---------------------------------------------------------------- catalog
 
 def catalog_table_scan(spark: SparkSession, data_dir: str,
-                       table: str = "user_behavior") -> DataFrame:
-    """Register the click stream as a persistent catalog table, read it by name."""
-    read_table(spark, data_dir, "user_behavior").write.mode("overwrite").saveAsTable(table)
-    return spark.table(table)
+                       table: str = "user_behavior", database: str | None = None) -> DataFrame:
+    """Register the click stream as a persistent catalog table, read it by name.
+
+    The table goes into ``database``; by default a new database of this run,
+    stored under the shared work folder, so no existing table is replaced.
+    """
+    if database is None:
+        database = f"eventide_{uuid.uuid4().hex[:12]}"
+        location = work_dir(spark, "catalog")
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    name = f"{database}.{table}"
+    read_table(spark, data_dir, "user_behavior").write.saveAsTable(name)
+    return spark.table(name)

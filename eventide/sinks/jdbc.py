@@ -6,6 +6,8 @@ never embedded.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from eventide.sinks.store import latest_per_key
@@ -20,13 +22,14 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: list[str], order: lis
                 properties: dict[str, str], merge_sql: str) -> None:
     """Insert or update rows of ``table`` by ``keys``; the latest ``order`` wins.
 
-    The latest row per key is written to ``<table>_staging`` in parallel, then
-    ``merge_sql`` (the database's MERGE / ON DUPLICATE KEY statement from the
-    staging table into ``table``) runs once. Replaying the same input leaves
-    the same content.
+    The latest row per key is written in parallel to a new staging table made
+    by this call, then ``merge_sql`` - the database's MERGE / ON DUPLICATE KEY
+    statement from ``{staging}`` into ``table`` - runs once, and the staging
+    table is dropped. Replaying the same input leaves the same content.
     """
+    staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
     latest = latest_per_key(df, keys, order).drop(*[c for c in order if c not in keys])
-    latest.write.jdbc(url, f"{table}_staging", mode="overwrite", properties=properties)
+    latest.write.jdbc(url, staging, mode="errorifexists", properties=properties)
     jvm = df.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -34,7 +37,8 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: list[str], order: lis
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         stmt = conn.createStatement()
-        stmt.executeUpdate(merge_sql)
+        stmt.executeUpdate(merge_sql.format(staging=staging))
+        stmt.executeUpdate(f"DROP TABLE {staging}")
         stmt.close()
     finally:
         conn.close()

@@ -14,13 +14,16 @@ Each micro-batch of raw log lines (in arrival order) is processed in
 4. Windows whose end plus 61 s lies at or below the new maximum can never
    change again; their counts are released from the state.
 
-Rows too late for every window go to a side table. State versions are named
-by batch id, so a batch replayed after a failure rewrites the same content.
+Rows too late for every window go to a side table. Every output of a batch
+goes to a new folder named by batch id and attempt; only complete folders
+are read, and a batch replayed after a failure writes the same content
+again, so readers see each batch once (rankings are merged by batch id).
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,18 +50,24 @@ class LiveRanking:
         self.folder = folder
         self.rankings = os.path.join(folder, "rankings")
 
-    def _state_path(self, batch_id: int) -> str:
-        return os.path.join(self.folder, "state", f"v-{batch_id:012d}")
+    def _attempt(self, part: str, batch_id: int) -> str:
+        """A new folder for one attempt of one batch; never an existing one."""
+        return os.path.join(self.folder, part, f"b-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+    def _complete(self, part: str, marker: str = "") -> list[tuple[int, str]]:
+        found = []
+        root = os.path.join(self.folder, part)
+        for name in list_names(self.spark, root):
+            if name.startswith("b-") and path_exists(
+                    self.spark, os.path.join(root, name, marker, "_SUCCESS")):
+                found.append((int(name[2:14]), os.path.join(root, name)))
+        return sorted(found)
 
     def _previous(self, batch_id: int) -> tuple[DataFrame, int | None]:
-        done = []
-        for name in list_names(self.spark, os.path.join(self.folder, "state")):
-            if name.startswith("v-") and int(name[2:]) < batch_id and path_exists(
-                    self.spark, os.path.join(self.folder, "state", name, "counts", "_SUCCESS")):
-                done.append(int(name[2:]))
+        done = [(b, p) for b, p in self._complete("state", "counts") if b < batch_id]
         if not done:
             return self.spark.createDataFrame([], COUNTS_SCHEMA), None
-        path = self._state_path(max(done))
+        path = done[-1][1]
         counts = self.spark.read.parquet(os.path.join(path, "counts"))
         meta = self.spark.read.parquet(os.path.join(path, "meta")).first()
         return counts, meta["max_t"]
@@ -69,8 +78,7 @@ class LiveRanking:
             counts, carry = self._previous(batch_id)
             tagged = window_ranges(get_requests(batch), carry).persist()
             tagged.where(F.col("_lo") > F.col("_hi")).select("seq", "url", "t") \
-                .write.mode("overwrite").parquet(
-                    os.path.join(self.folder, "too_late", f"batch={batch_id}"))
+                .write.parquet(self._attempt("too_late", batch_id))
             batch_max = tagged.agg(F.max("t")).first()[0]
             new_max = max(v for v in (carry, batch_max) if v is not None) \
                 if (carry is not None or batch_max is not None) else None
@@ -80,13 +88,13 @@ class LiveRanking:
             touched = fresh.select("_end").distinct()
             ranked = rank_windows(merged.join(touched, "_end", "left_semi"))
             ranked.withColumn("_batch", F.lit(batch_id).cast("long")) \
-                .write.mode("overwrite").parquet(os.path.join(self.rankings, f"batch={batch_id}"))
+                .write.parquet(self._attempt("rankings", batch_id))
             keep = merged if new_max is None else merged.where(
                 F.col("_end") + (DELAY + LATENESS) > F.lit(new_max))
-            path = self._state_path(batch_id)
+            path = self._attempt("state", batch_id)
             meta = self.spark.createDataFrame([(new_max,)], "max_t bigint")
-            meta.write.mode("overwrite").parquet(os.path.join(path, "meta"))
-            keep.write.mode("overwrite").parquet(os.path.join(path, "counts"))
+            meta.write.parquet(os.path.join(path, "meta"))
+            keep.write.parquet(os.path.join(path, "counts"))
             merged.unpersist()
             tagged.unpersist()
         finally:
@@ -94,10 +102,11 @@ class LiveRanking:
 
     def result(self) -> DataFrame:
         """Current rankings: per window and rank, the latest batch's row."""
-        if not path_exists(self.spark, self.rankings):
+        parts = [p for _, p in self._complete("rankings")]
+        if not parts:
             return self.spark.createDataFrame(
                 [], "window_end timestamp, rank int, url string, views bigint")
-        deltas = self.spark.read.parquet(self.rankings)
+        deltas = self.spark.read.parquet(*parts)
         latest = latest_per_key(deltas.select("window_end", "rank", "url", "views", "_batch"),
                                 ["window_end", "rank"], ["_batch"])
         return latest.select("window_end", "rank", "url", "views")
