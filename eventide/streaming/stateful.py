@@ -1,0 +1,107 @@
+"""Per-sensor running operators on a stream, with keyed state.
+
+Spark's ``update`` mode emits one row per key and micro-batch, but these
+operators emit one row per reading, so they keep their own per-sensor state
+with ``applyInPandasWithState``: within a micro-batch a sensor's readings are
+sorted by seq and scanned, starting from the state left by earlier batches.
+Micro-batches must arrive in arrival order (as file or topic sources deliver
+them), so the state always holds the latest reading seen.
+
+* jump alerts: state = the sensor's last level; alert when a level differs
+  from the previous one by more than 10.
+* running count: state = readings seen so far; each reading gets its position.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from eventide.session import work_dir
+from eventide.sources.streams import stream_table
+from eventide.streaming.runner import run_available, start
+
+JUMP_OUT = T.StructType([T.StructField("id", T.StringType()), T.StructField("seq", T.LongType()),
+                         T.StructField("prev_vc", T.IntegerType()),
+                         T.StructField("vc", T.IntegerType())])
+JUMP_STATE = T.StructType([T.StructField("last_vc", T.IntegerType())])
+COUNT_OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+                          T.StructField("count", T.LongType())])
+COUNT_STATE = T.StructType([T.StructField("seen", T.LongType())])
+
+
+def _batch_rows(pdfs) -> pd.DataFrame:
+    return pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
+
+
+def _jumps(threshold: int):
+    def step(key, pdfs, state):
+        rows = _batch_rows(pdfs)
+        last = state.get[0] if state.exists else None
+        seqs, prevs, levels = [], [], []
+        for seq, vc in zip(rows["seq"].to_numpy(), rows["vc"].to_numpy()):
+            vc = int(vc)
+            if last is not None and abs(vc - last) > threshold:
+                seqs.append(int(seq))
+                prevs.append(last)
+                levels.append(vc)
+            last = vc
+        state.update((last,))
+        yield pd.DataFrame({"id": [key[0]] * len(seqs), "seq": pd.Series(seqs, dtype="int64"),
+                            "prev_vc": pd.Series(prevs, dtype="int32"),
+                            "vc": pd.Series(levels, dtype="int32")})
+    return step
+
+
+def _counts(key, pdfs, state):
+    rows = _batch_rows(pdfs)
+    seen = state.get[0] if state.exists else 0
+    counts = range(seen + 1, seen + len(rows) + 1)
+    state.update((seen + len(rows),))
+    yield pd.DataFrame({"seq": rows["seq"].astype("int64").to_numpy(),
+                        "id": [key[0]] * len(rows),
+                        "count": pd.Series(list(counts), dtype="int64")})
+
+
+def jump_alerts_stream(readings: DataFrame, threshold: int = 10) -> DataFrame:
+    levelled = readings.where(F.col("vc").isNotNull()).select("id", "seq", "vc")
+    return levelled.groupBy("id").applyInPandasWithState(
+        _jumps(threshold), JUMP_OUT, JUMP_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def running_count_stream(readings: DataFrame) -> DataFrame:
+    return readings.select("id", "seq").groupBy("id").applyInPandasWithState(
+        _counts, COUNT_OUT, COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def start_to_folder(rows: DataFrame, sink_path: str, checkpoint: str, continuous: bool = True):
+    """Append a stream of output rows to a Parquet folder."""
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", sink_path)
+    return start(writer, checkpoint, continuous)
+
+
+def _bounded(spark: SparkSession, data_dir: str, build, purpose: str) -> DataFrame:
+    folder = work_dir(spark, purpose)
+    sink = os.path.join(folder, "out")
+    readings = stream_table(spark, data_dir, "sensor_readings", max_files_per_trigger=1)
+    writer = build(readings).writeStream.outputMode("append").format("parquet") \
+        .option("path", sink)
+    run_available(writer, os.path.join(folder, "checkpoint"))
+    return spark.read.parquet(sink)
+
+
+def sensor_jump_alerts_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jump alerts computed as a stream with per-sensor state; same rows as the batch job."""
+    return _bounded(spark, data_dir, jump_alerts_stream, "jump-alerts").select(
+        "id", "seq", "prev_vc", "vc")
+
+
+def sensor_running_count_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running reading count per sensor as a stream; same rows as the batch job."""
+    return _bounded(spark, data_dir, running_count_stream, "running-count").select(
+        "seq", "id", "count")
