@@ -123,6 +123,23 @@ def _combine(op: str, carried: Column, local: Column) -> Column:
     raise ValueError(op)
 
 
+def _surrogates(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Non-null stand-ins for ``keys``: an is-null flag and a filled value each.
+
+    Grouping, joining and partitioning on these keeps null keys together
+    (nulls match nulls) while the join stays a plain equi-join that can reuse
+    the window's partitioning.
+    """
+    names = []
+    types = dict(df.dtypes)
+    for k in keys:
+        fill = F.lit("") if types[k] == "string" else F.lit(0).cast(types[k])
+        df = df.withColumn(f"_kn_{k}", F.col(k).isNull()) \
+            .withColumn(f"_kv_{k}", F.coalesce(F.col(k), fill))
+        names += [f"_kn_{k}", f"_kv_{k}"]
+    return df, names
+
+
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
             frame: str = "rows", width: int | None = None) -> DataFrame:
     """Add one column per ``Agg`` holding its running value for every row.
@@ -130,6 +147,10 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
     ``order[0]`` must be a long column; it decides the chunks. ``width`` fixes
     the chunk width (tests use tiny widths to cross many chunk boundaries);
     by default it is derived from the data with :func:`chunk_width`.
+
+    The carry-in of earlier chunks enters each chunk as one extra row placed
+    before the chunk's first row, so the chunk-partitioned window adds it in
+    like any other row: no join, and null keys group like any other key.
     """
     if frame not in ("rows", "range", "before"):
         raise ValueError(frame)
@@ -141,34 +162,44 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
     tmp = {a.name: f"_v_{a.name}" for a in aggs}
     staged = df.withColumn(CHUNK, chunk_of(F.col(first), width))
     for a in aggs:
-        staged = staged.withColumn(tmp[a.name], a.column())
+        value = a.column()
+        if a.op == "count":
+            value = F.when(value.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+        staged = staged.withColumn(tmp[a.name], value)
+    staged = staged.withColumn("_carry_row", F.lit(False))
 
     summary = staged.groupBy(*keys, CHUNK).agg(
-        *[_partial(a.op, F.col(tmp[a.name])).alias(f"_t_{a.name}") for a in aggs])
+        *[_partial(_local_op(a.op), F.col(tmp[a.name])).alias(tmp[a.name]) for a in aggs])
     earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(
         Window.unboundedPreceding, -1)
     carry = summary.select(
         *keys, CHUNK,
-        *[_merge(a.op, F.col(f"_t_{a.name}")).over(earlier).alias(f"_p_{a.name}")
-          for a in aggs])
+        *[_merge(a.op, F.col(tmp[a.name])).over(earlier).alias(tmp[a.name]) for a in aggs])
+    # the carry row sorts before every row of its chunk
+    carry = carry.withColumn(first, F.col(CHUNK) - 1).withColumn("_carry_row", F.lit(True))
+    both = staged.unionByName(carry, allowMissingColumns=True)
 
-    joined = staged.join(carry, on=[*keys, CHUNK], how="left")
     within = Window.partitionBy(*keys, CHUNK)
     if frame == "rows":
-        within = within.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        within = within.orderBy(F.col(first), F.col("_carry_row").desc(),
+                                *order[1:]).rowsBetween(Window.unboundedPreceding, 0)
     elif frame == "range":
         within = within.orderBy(first).rangeBetween(Window.unboundedPreceding, 0)
     else:
         within = within.orderBy(first).rangeBetween(Window.unboundedPreceding, -1)
 
-    out = joined
+    out = both
     for a in aggs:
-        local = _partial(a.op, F.col(tmp[a.name])).over(within)
-        if frame == "before" and a.op == "count":
+        local = _partial(_local_op(a.op), F.col(tmp[a.name])).over(within)
+        if a.op == "count":
             local = F.coalesce(local, F.lit(0))
-        out = out.withColumn(a.name, _combine(a.op, F.col(f"_p_{a.name}"), local))
-    drop = [CHUNK, *tmp.values(), *[f"_p_{a.name}" for a in aggs]]
-    return out.drop(*drop)
+        out = out.withColumn(a.name, local)
+    return out.where(~F.col("_carry_row")).drop(CHUNK, "_carry_row", *tmp.values())
+
+
+def _local_op(op: str) -> str:
+    """Window aggregate over values already turned into counts (0/1) for ``count``."""
+    return "sum" if op == "count" else op
 
 
 def position(df: DataFrame, keys: list[str], order: list[str], name: str = "n",
@@ -182,8 +213,9 @@ def previous_row(df: DataFrame, keys: list[str], n_col: str, cols: list[str],
     """Attach the columns of the row at position ``n - 1`` of the same key.
 
     An equi-join on ``(key, n)``: balanced however hot a key is, unlike ``lag``
-    over a key-partitioned window.
+    over a key-partitioned window. Null keys match each other.
     """
-    prev = df.select(*keys, (F.col(n_col) + 1).alias(n_col),
-                     *[F.col(c).alias(prefix + c) for c in cols])
-    return df.join(prev, on=[*keys, n_col], how="left")
+    staged, sur = _surrogates(df, keys)
+    prev = staged.select(*sur, (F.col(n_col) + 1).alias(n_col),
+                         *[F.col(c).alias(prefix + c) for c in cols])
+    return staged.join(prev, on=[*sur, n_col], how="left").drop(*sur)

@@ -168,3 +168,14 @@ def test_hop_additive_equals_hop(frame, size, slide, width):
     got = sorted(tuple(r) for r in hop_additive(frame, ["k"], "t", size, slide, aggs, width)
                  .select("k", "_start", "n", "s").collect())
     assert got == want
+
+
+def test_null_keys_keep_their_carry(spark):
+    rows = [(None, i, 0, 1) for i in range(1, 8)] + [("a", i, 0, 2) for i in range(1, 5)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = running(df, ["k"], ["seq"], [Agg("s", "sum", "v")], frame="rows", width=2)
+    got = sorted(((r.k or "", r.seq, r.s) for r in out.collect()))
+    assert got == sorted([("", i, i) for i in range(1, 8)] + [("a", i, 2 * i) for i in range(1, 5)])
+    ranked = previous_row(position(df, ["k"], ["seq"], "n", 2), ["k"], "n", ["seq"])
+    assert sorted((r.k or "", r.seq, r.prev_seq) for r in ranked.collect())[:3] == [
+        ("", 1, None), ("", 2, 1), ("", 3, 2)]
