@@ -11,9 +11,9 @@ holds a third of the data. This module computes the same running values as a
    per group).
 3. Over that small table, take per key the running aggregate of all *earlier*
    chunks (a window over chunk summaries, not over raw rows).
-4. Join the carry-in back on ``(key, chunk)`` and finish with a window
-   partitioned by ``(key, chunk)``; both sides are hash-partitioned on the same
-   columns, so the final window needs no further exchange.
+4. Put that carry-in into each chunk as one extra row ordered before the
+   chunk's rows, and finish with one window partitioned by ``(key, chunk)``:
+   the raw rows are shuffled once, and no join is needed.
 
 Only associative aggregates are supported: count, sum, max, min (max and min
 also work on structs, which gives "argmax" with tie-breaking fields).
