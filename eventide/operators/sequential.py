@@ -2,10 +2,11 @@
 
 Some detections depend on a deadline that is itself set by earlier rows
 (a timer restarted only when none is running), which no associative scan
-expresses. These run in ``applyInPandas`` - but never per key: the rows of a
-key are first cut, with DataFrame operations, at points where the state is
-known to be empty (a fall in level, a success between failures), and each
-piece is one group. Within a piece the rows are sorted and scanned once.
+expresses. These run in ``mapInPandas`` - but never per key: the rows of a
+key are first cut, with DataFrame operations, at rows where the state is
+provably empty or about to expire (after a fall in level or a non-failure;
+at a row later than every earlier time of its key by more than the timer),
+and each piece is scanned on its own, many pieces per task.
 """
 
 from __future__ import annotations
@@ -190,14 +191,16 @@ def running_top_k(df: DataFrame, keys: list[str], value: str, k: int,
         lambda pdf: scan(pdf), out_schema)
 
 
-def runs_between(df: DataFrame, keys: list[str], breaker: str,
-                 name: str = "_run") -> DataFrame:
-    """Number the pieces of each key cut *after* rows where ``breaker`` is true.
+def pieces(df: DataFrame, keys: list[str], ends_after: str, starts_at: str,
+           name: str = "_piece") -> DataFrame:
+    """Number the pieces of each key in position order (column ``n``).
 
-    A breaking row belongs to the piece it ends. Computed as the count of
-    breaking rows with smaller position, via the segmented scan over ``n``.
+    A piece ends after a row where ``ends_after`` is true (the row belongs to
+    the piece it ends) and a new piece starts at a row where ``starts_at`` is
+    true. Computed as running sums over positions, so it is a segmented scan.
     """
-    counted = running(df, keys, ["n"], [Agg("_breaks", "sum", F.col(breaker).cast("int"))],
-                      frame="rows", width=positions_width())
-    return counted.withColumn(
-        name, F.col("_breaks") - F.col(breaker).cast("long")).drop("_breaks")
+    cut = F.col(ends_after).cast("long") + F.col(starts_at).cast("long")
+    counted = running(df, keys, ["n"], [Agg("_cuts", "sum", cut)], frame="rows",
+                      width=positions_width())
+    return counted.withColumn(name, F.col("_cuts") - F.col(ends_after).cast("long")) \
+        .drop("_cuts")

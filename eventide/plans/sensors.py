@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventide.functions.udfs import register_all
 from eventide.operators.counts import count_tumble, trailing_frames
 from eventide.operators.scan import Agg, position, previous_row, running
-from eventide.operators.sequential import deadline_alerts, running_top_k, runs_between
+from eventide.operators.sequential import deadline_alerts, pieces, running_top_k
 from eventide.operators.windows import hop, sessions, top_n, tumble
 from eventide.session import work_dir
 from eventide.sinks.payloads import json_messages
@@ -388,17 +388,21 @@ def sensor_no_drop_alerts(spark: SparkSession, data_dir: str,
                           width: int | None = None, duration_s: int = 10) -> DataFrame:
     """Alert when a sensor's level has not fallen for 10 s of processing time.
 
-    A fall (level below the previous one) always leaves no timer pending, so
-    the rows of a sensor are cut after every fall and each piece is scanned on
-    its own; pieces are bounded by how long a level keeps rising or flat.
+    A fall (level below the previous one) always leaves no timer pending, and
+    a reading arriving more than 10 s after every earlier one finds any timer
+    already expired; the rows of a sensor are cut after every fall and at
+    every such silence, and each piece is scanned on its own.
     """
-    ranked = position(levelled(spark, data_dir), ["id"], ["seq"], "n", width)
-    paired = previous_row(ranked, ["id"], "n", ["vc"])
-    flagged = paired.withColumn("_fall", F.coalesce(F.col("vc") < F.col("prev_vc"), F.lit(False)))
-    pieces = runs_between(flagged, ["id"], "_fall", "_run") \
-        .withColumn("_keep", ~F.col("_fall")) \
-        .withColumn("_a_us", F.unix_micros("arrival_ts"))
-    alerts = deadline_alerts(pieces, ["id", "_run"], "seq", "_a_us", "_keep",
+    base = levelled(spark, data_dir).withColumn("_a_us", F.unix_micros("arrival_ts"))
+    ranked = running(base, ["id"], ["seq"], [Agg("n", "count"), Agg("_a_max", "max", "_a_us")],
+                     frame="rows", width=width)
+    paired = previous_row(ranked, ["id"], "n", ["vc", "_a_max"])
+    flagged = paired \
+        .withColumn("_fall", F.coalesce(F.col("vc") < F.col("prev_vc"), F.lit(False))) \
+        .withColumn("_quiet", F.coalesce(
+            F.col("_a_us") > F.col("prev__a_max") + duration_s * SECOND_US, F.lit(False)))
+    cut = pieces(flagged, ["id"], "_fall", "_quiet").withColumn("_keep", ~F.col("_fall"))
+    alerts = deadline_alerts(cut, ["id", "_piece"], "seq", "_a_us", "_keep",
                              duration_s * SECOND_US, ["id"])
     return alerts.select("id", F.timestamp_micros("alert_us").alias("alert_time"), "start_seq")
 
