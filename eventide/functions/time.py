@@ -30,5 +30,10 @@ def floor_to(col: Column, size: int) -> Column:
 
 
 def local_day(epoch_seconds: Column, utc_offset_hours: int = 8) -> Column:
-    """Calendar date at a fixed UTC offset (UTC+8 by default)."""
-    return F.to_date(F.timestamp_seconds(epoch_seconds + F.lit(utc_offset_hours * 3600)))
+    """Calendar date at a fixed UTC offset (UTC+8 by default).
+
+    Pure epoch arithmetic, so the session time zone does not matter.
+    """
+    local = epoch_seconds + F.lit(utc_offset_hours * 3600)
+    days = (local - F.pmod(local, F.lit(86400))) / F.lit(86400)
+    return F.date_from_unix_date(days.cast("int"))

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
+# The log writes UTC times; an explicit offset is appended before parsing so
+# the result does not depend on the session time zone.
+TIME_PATTERN = "dd/MM/yyyy:HH:mm:ssZ"
 TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
@@ -20,7 +22,7 @@ def _with_parse(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("line"), " ", -1)
     stamp = F.get(parts, 3)
     parsed_ts = F.when(stamp.rlike(TIME_SHAPE),
-                       F.try_to_timestamp(stamp, F.lit(TIME_PATTERN)))
+                       F.try_to_timestamp(F.concat(stamp, F.lit("+0000")), F.lit(TIME_PATTERN)))
     return (lines
             .withColumn("_parts", parts)
             .withColumn("_ts", parsed_ts)

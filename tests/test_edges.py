@@ -128,3 +128,19 @@ def test_sensor_changelog_and_no_drop(spark):
                    (4, True, 12), (5, False, 12), (5, True, 19), (6, False, 19), (6, True, 22)]
     alerts = collect(sensors.sensor_no_drop_alerts(spark, d, width=1), "start_seq", "alert_time")
     assert alerts == [(4, a + 22 * s)]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    rows = [(1, 9, "north", "c", T0 + 15 * 3600 + i, i) for i in range(102)]
+    lines = [(1, "10.0.0.1 - - 04/03/2024:23:30:00 +0000 GET /a"),
+             (2, "10.0.0.2 - - 31/02/2024:01:02:03 +0000 GET /b")]
+    d = write_tables(spark, ad_clicks=rows, access_log=lines)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        alerts = [(a.alert_seq, a.local_day) for a in ads.click_fraud_alerts(spark, d, width=7).collect()]
+        ts = [r.t for r in access.access_log_ingest(spark, d)
+              .selectExpr("unix_seconds(ts) AS t").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert alerts == [(100, dt.date(2024, 3, 4))]
+    assert ts == [T0 + 23 * 3600 + 1800]
