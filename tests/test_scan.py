@@ -179,3 +179,26 @@ def test_null_keys_keep_their_carry(spark):
     ranked = previous_row(position(df, ["k"], ["seq"], "n", 2), ["k"], "n", ["seq"])
     assert sorted((r.k or "", r.seq, r.prev_seq) for r in ranked.collect())[:3] == [
         ("", 1, None), ("", 2, 1), ("", 3, 2)]
+
+
+@pytest.mark.parametrize("width", [5, 50, None])
+def test_span_totals_match_brute_force(spark, width):
+    from eventide.operators.windows import span_totals
+
+    rnd = random.Random(3)
+    rows = []
+    for _ in range(120):
+        lo = rnd.randrange(0, 200, 5)
+        hi = lo + rnd.choice([-5, 0, 5, 40, 300])  # -5: a row covering no point
+        rows.append((rnd.choice(["x", "y"]), lo, hi, None if rnd.random() < 0.2 else rnd.randint(1, 9)))
+    df = spark.createDataFrame(rows, "k string, lo long, hi long, v int")
+    out = span_totals(df, ["k"], "lo", "hi", 5, [Agg("n", "count"), Agg("s", "sum", "v")], width)
+    got = sorted(tuple(r) for r in out.select("k", "_point", "n", "s").collect())
+    want = {}
+    for k, lo, hi, v in rows:
+        for p in range(lo, hi + 1, 5):
+            cur = want.setdefault((k, p), [0, None])
+            cur[0] += 1
+            if v is not None:
+                cur[1] = (cur[1] or 0) + v
+    assert got == sorted((k, p, n, s) for (k, p), (n, s) in want.items())
