@@ -2,7 +2,8 @@
 
 Two generative models are counts of hashed n-grams: one of target text (documents
 labelled good), one of the raw corpus. A document's weight is its likelihood under
-the first divided by that under the second. Adding Gumbel noise to the log-weight
+the first divided by that under the second, taken for a passage of fixed length, so that
+long documents are not judged more sharply than short ones. Adding Gumbel noise to the log-weight
 and keeping the k largest keys draws k documents without replacement, in proportion
 to their weights.
 
@@ -18,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import count_table, read, written
-from eventide.llm.text_arrays import Words, per_text_sum, row_batch, small_batches
+from eventide.llm.text_arrays import Words, per_text_sum, row_batch, small_batches, text_bytes
 
 BUCKETS = 1 << 16
 TARGET_ROWS = 20_000  # at most so many labelled documents model the target text
-DOUBT = 5.0  # a log-weight below minus this is clear evidence against a text
+PASSAGE = 100  # weights are those of an average passage of so many n-grams
+DOUBT = 12.5  # a log-weight below minus this is clear evidence against a text
+PRIOR = 10.0  # occurrences added to both sides of every ratio
 CELLS = pa.schema([("cell", pa.int32()), ("n", pa.int64())])
-WEIGHTS = pa.schema([("doc_id", pa.int64()), ("log_weight", pa.float64())])
 
 
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,9 +41,7 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     again = np.flatnonzero((words.hashes[1:] == words.hashes[:-1])
                            & (words.text_of[1:] == words.text_of[:-1])) + 1
     grams[words.starts[again]] = 1
-    first = np.zeros(len(texts) + 1, np.int64)
-    np.cumsum(pa.compute.binary_length(texts.fill_null("")).to_numpy(zero_copy_only=False), out=first[1:])
-    return grams.astype(np.int64), first
+    return grams.astype(np.int64), text_bytes(texts)[1]
 
 
 def log_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray:
@@ -71,11 +71,10 @@ def log_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray:
                               2 * BUCKETS).reshape(2, BUCKETS).astype(float)
     if not target.sum():  # nothing to resemble: all documents weigh the same
         return np.zeros(BUCKETS)
-    share = raw / raw.sum()
-    # The target is smoothed with the raw model, so unseen n-grams stay finite.
-    smooth = 0.001 * target.sum()
-    return np.log(np.where(raw > 0, (target + smooth * share) / (target.sum() + smooth)
-                           / np.where(raw > 0, share, 1), 1.0))
+    # Against the count expected if the target were like the raw text. The same number is
+    # added to both, which draws the ratio of rarely seen n-grams towards one.
+    expected = raw * target.sum() / raw.sum()
+    return np.log((target + PRIOR) / (expected + PRIOR))
 
 
 def kth_largest(keys: DataFrame, column: str, k: int) -> int | None:
@@ -97,33 +96,36 @@ def kth_largest(keys: DataFrame, column: str, k: int) -> int | None:
 
 def select_documents(documents: DataFrame, labels: DataFrame, keep: int | None = None,
                      seed: int = 17) -> DataFrame:
-    """``doc_id, log_weight, sample_key, selected`` for every row.
+    """``documents`` with ``log_weight``, ``sample_key`` and ``selected`` (replacing columns
+    of those names).
 
     ``keep`` is the sample size k; by default the number of documents that the models do
-    not clearly speak against (log-weight of -``DOUBT`` or more). Rows that tie with the k-th key are all selected, so
-    repeated rows share one fate. A text without n-grams has weight 1 (log 0). Without
-    good labels all weigh the same. Rows with a null ``doc_id`` are kept in the result.
+    not clearly speak against (log-weight of -``DOUBT`` or more). Rows that tie with the
+    k-th key are all selected, so repeated rows share one fate. A text without n-grams has
+    weight 1 (log 0). Without good labels all weigh the same.
     """
     ratios = log_ratios(documents, labels).astype(np.float32)
 
-    def weigh(batches):
-        for batch in small_batches(batches):
+    @F.arrow_udf("double")
+    def log_weight(texts: pa.Array) -> pa.Array:
+        parts = [np.zeros(0)]
+        for batch in small_batches([pa.RecordBatch.from_arrays([texts], ["text"])]):
             grams, first = ngrams(batch.column("text"))
-            yield row_batch(WEIGHTS, doc_id=batch.column("doc_id").cast(pa.int64()),
-                            log_weight=per_text_sum(ratios[grams], first))
+            parts.append(PASSAGE * per_text_sum(ratios[grams], first) / np.maximum(np.diff(first), 1))
+        return pa.array(np.concatenate(parts))
 
     uniform = (F.abs(F.xxhash64("doc_id", F.lit(seed)) % (1 << 52)) + 0.5) / float(1 << 52)
-    weighed = (documents.select("doc_id", "text").mapInArrow(weigh, "doc_id long, log_weight double")
-               .withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform)))
-               .withColumn("fixed", F.round(F.col("sample_key") * 1e6).cast("long")))
-    weighed = written(weighed, "importance")
+    weighed = (documents.withColumn("log_weight", log_weight("text"))
+               .withColumn("sample_key", F.round(F.col("log_weight") - F.log(-F.log(uniform)), 6)))
+    fixed = F.round(F.col("sample_key") * 1e6).cast("long")
+    keys = written(weighed.select("log_weight", fixed.alias("fixed")), "importance")
     if keep is None:
-        keep = weighed.where(F.col("log_weight") >= -DOUBT).count()
-    limit = kth_largest(weighed, "fixed", min(keep, weighed.count()))
-    chosen = F.lit(False) if limit is None else F.col("fixed") >= limit
-    return weighed.select("doc_id", "log_weight", "sample_key", chosen.alias("selected"))
+        keep = keys.where(F.col("log_weight") >= -DOUBT).count()
+    limit = kth_largest(keys, "fixed", min(keep, keys.count()))
+    return weighed.withColumn("selected", F.lit(False) if limit is None else fixed >= limit)
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance weight and selection of every document."""
-    return select_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    chosen = select_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    return chosen.select("doc_id", "log_weight", "sample_key", "selected")
