@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import read, written
+from eventide.llm.tables import broadcast_if_small, read, written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -47,12 +47,12 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, size: int =
 
     parts = windows.select("phrase", "n").distinct().select(
         "phrase", "n", F.posexplode(F.split("phrase", " ")).alias("offset", "word"))
-    counts = tokens.join(parts.select("word").distinct(), "word", "left_semi").groupBy("word").count()
-    rarest = (parts.join(counts, "word")  # a window with a word that no document has is no hit
+    counts = tokens.join(broadcast_if_small(parts.select("word").distinct()), "word", "left_semi").groupBy("word").count()
+    rarest = written(parts.join(counts, "word")  # a window with a word that no document has is no hit
               .groupBy("phrase", "n").agg(F.min(F.struct("count", "word", "offset")).alias("rare"),
                                           F.count(F.lit(1)).alias("met")).where("met = n")
-              .select("phrase", "n", "rare.word", "rare.offset"))
-    places = (tokens.join(rarest, "word")
+              .select("phrase", "n", "rare.word", "rare.offset"), "prefixes")
+    places = (tokens.join(broadcast_if_small(rarest), "word")
               .select("row", "phrase", "n", (F.col("at") - F.col("offset")).alias("start"), "n_words")
               .where("start >= 0 and start + n <= n_words")
               .groupBy("row").agg(F.collect_list(F.struct("start", "n", "phrase")).alias("places")))

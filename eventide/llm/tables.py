@@ -34,3 +34,9 @@ def count_table(cells: DataFrame, size: int) -> np.ndarray:
     counts = np.zeros(size, np.int64)
     counts[found.column("cell").to_numpy()] = found.column("n").to_numpy()
     return counts
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """``df`` marked for broadcast if it is counted to have at most ``rows`` narrow rows;
+    a larger one is joined by a shuffle."""
+    return F.broadcast(df) if df.count() <= rows else df
