@@ -40,13 +40,15 @@ class ShingleSets:
         words = Words(texts, lower=True)
         at, hashes = words.runs(size)
         text = words.text_of[at]
-        for few in range(1, size):
-            at, short = words.runs(few)
+        for few in np.unique(words.counts[(words.counts > 0) & (words.counts < size)]):
+            at, short = words.runs(int(few))
             whole = words.counts[words.text_of[at]] == few
             text = np.concatenate([text, words.text_of[at][whole]])
-            hashes = np.concatenate([hashes, short[whole]])
-        order = np.lexsort((hashes, text))
-        text, hashes = text[order], hashes[order]
+            order = np.argsort(text, kind="stable")
+            text, hashes = text[order], np.concatenate([hashes, short[whole]])[order]
+        bounds = np.searchsorted(text, np.arange(len(texts) + 1)).tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            hashes[a:b].sort()
         new = np.ones(len(text), bool)
         new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
         self.text, self.hashes = text[new], hashes[new]
@@ -67,14 +69,14 @@ def _per_batch(documents: DataFrame, rows_of, schema: str) -> DataFrame:
 
 
 def _frequencies(documents: DataFrame, size: int) -> np.ndarray:
-    """How many documents hold a shingle, by hashed counter: equal shingles get equal
+    """How often shingles occur, by hashed counter: equal shingles get equal
     counts, which is all that a common order needs."""
 
     def count(batches):
         total = np.zeros(CELLS, np.int64)
         for batch in small_batches(batches):
-            total += np.bincount((ShingleSets(batch.column("text"), size).hashes % np.uint64(CELLS)).astype(np.int64),
-                                 minlength=CELLS)
+            _, hashes = Words(batch.column("text"), lower=True).runs(size)
+            total += np.bincount((hashes % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         at = np.flatnonzero(total)
         yield row_batch(COUNTS, cell=at.astype(np.int32), n=total[at])
 
@@ -129,7 +131,10 @@ def link_near_copies(documents: DataFrame, size: int = 5, percent: int = 80) ->
 
     def prefixes(batch):
         sets = ShingleSets(batch.column("text"), size)
-        order = np.lexsort((sets.hashes, frequency[(sets.hashes % np.uint64(CELLS)).astype(np.int64)], sets.text))
+        # Frequency first, then the hash: the sets are sorted by hash and the sort is stable.
+        often = frequency[(sets.hashes % np.uint64(CELLS)).astype(np.int64)]
+        order = np.concatenate([np.zeros(0, np.int64)] + [
+            a + np.argsort(often[a:b], kind="stable") for a, b in zip(sets.first.tolist(), sets.first[1:].tolist())])
         place = np.arange(len(order)) - sets.first[sets.text]
         n = sets.sizes[sets.text]
         keep = np.flatnonzero(place < n - -(-n * percent // 100) + 1)
@@ -138,7 +143,7 @@ def link_near_copies(documents: DataFrame, size: int = 5, percent: int = 80) ->
                          n=n[keep].astype(np.int32), at=place[keep].astype(np.int32))
 
     described = written(_per_batch(documents, describe, "doc_id long, n_shingles long, set_id long"), "sets")
-    postings = _per_batch(documents, prefixes, "token long, set_id long, n int, at int")
+    postings = written(_per_batch(documents, prefixes, "token long, set_id long, n int, at int"), "prefixes")
     # The set in which a token stands first holds the fewest rare tokens of its own.
     centres = (postings.groupBy("token").agg(F.min(F.struct("at", "set_id", "n")).alias("c"),
                                              F.min("set_id").alias("low"), F.max("set_id").alias("high"))
