@@ -78,14 +78,16 @@ def chunk_width(df: DataFrame, order_col: str,
                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> int:
     """A chunk width (in order-column units) giving about ``rows_per_chunk`` rows.
 
-    Runs one aggregate job over a single column and returns three numbers to
-    the driver; no rows travel.
+    The width follows the span of the middle 98% of the values, so a few far-off
+    ones add empty chunks instead of widening all. Runs one aggregate job over a
+    single column and returns three numbers to the driver; no rows travel.
     """
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+    row = df.agg(F.percentile_approx(order_col, [0.01, 0.99]).alias("middle"),
                  F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
+    if row is None or row["n"] == 0 or row["middle"] is None:
         return 1
-    span = int(row["hi"]) - int(row["lo"]) + 1
+    low, high = row["middle"]
+    span = int(high) - int(low) + 1
     chunks = max(1, int(row["n"]) // rows_per_chunk)
     return max(1, -(-span // chunks))
 

@@ -486,15 +486,11 @@ def sensor_document_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(F.from_json("value", DOC_SCHEMA).alias("d")).select("d.*")
 
 
-def sensor_json_relay_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One unkeyed JSON message per reading: seq and value."""
-    return json_messages(readings(spark, data_dir), ["id", "ts", "vc"], keep=["seq"])
-
-
 def sensor_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write readings as headerless CSV files, read them back with a fixed schema."""
     folder = os.path.join(work_dir(spark, "csv-readings"), "files")
-    readings(spark, data_dir).select("id", "ts", "vc").write.option("header", "false").csv(folder)
+    readings(spark, data_dir).select("id", "ts", "vc").write.options(
+        header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(folder)
     return read_records(spark, folder, SENSOR_RECORD)
 
 

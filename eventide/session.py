@@ -37,13 +37,15 @@ def build_session(master: str | None = None, app: str = "eventide",
 def _checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only when
-    it is unset (a local session) is a fresh private folder created and set.
+    On a cluster this setting names storage every executor can reach, and must be
+    set. Only a local session without it gets a fresh private folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError("set spark.checkpoint.dir to storage that all executors share")
         root = tempfile.mkdtemp(prefix="eventide-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)

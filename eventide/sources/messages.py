@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Take the text between commas as is: no trimming, no quote handling beyond
-# the CSV default, empty field -> null; a malformed message stops the job.
+# Take the text between commas as is: no trimming and no quotes;
+# an empty field is null, a malformed message stops the job.
 CSV_MESSAGE_OPTIONS = {
     "mode": "FAILFAST",
+    "quote": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

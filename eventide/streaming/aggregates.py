@@ -26,7 +26,7 @@ def upsert_writer(stream: DataFrame, keys: list[str], aggs: list[Column], store:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch.withColumn("_batch", F.lit(batch_id).cast("long")),
-                     ["doc_id"], ["_batch"])
+                     keys, ["_batch"])
 
     return docs.writeStream.outputMode("update").foreachBatch(write)
 

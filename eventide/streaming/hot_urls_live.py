@@ -120,8 +120,11 @@ def start_hot_urls_live(lines: DataFrame, state: LiveRanking, checkpoint: str,
 
 
 def hot_urls_live(spark: SparkSession, data_dir: str, folder: str | None = None,
-                  max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Run the live ranking over all available log lines; return final rankings."""
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the live ranking over all available log lines; return final rankings.
+
+    By default they form one batch, so the order of the files does not matter.
+    """
     folder = folder or work_dir(spark, "hot-urls-live")
     state = LiveRanking(spark, folder)
     lines = stream_table(spark, data_dir, "access_log", max_files_per_trigger)

@@ -88,7 +88,7 @@ def start_to_folder(rows: DataFrame, sink_path: str, checkpoint: str, continuous
 def _bounded(spark: SparkSession, data_dir: str, build, purpose: str) -> DataFrame:
     folder = work_dir(spark, purpose)
     sink = os.path.join(folder, "out")
-    readings = stream_table(spark, data_dir, "sensor_readings", max_files_per_trigger=1)
+    readings = stream_table(spark, data_dir, "sensor_readings")  # one batch, so file order is free
     writer = build(readings).writeStream.outputMode("append").format("parquet") \
         .option("path", sink)
     run_available(writer, os.path.join(folder, "checkpoint"))
