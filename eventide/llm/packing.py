@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,11 +62,32 @@ def fill_windows(lengths: list[int], capacity: int) -> list[list[int]]:
         parts += 1
 
 
+def _byte_kinds() -> np.ndarray:
+    """ASCII letters, digits and signs, between which the vocabulary's tokens always end.
+
+    Apostrophes (contractions), bars (special tokens) and non-ASCII bytes have no kind.
+    """
+    kinds = np.zeros(256, np.uint8)
+    for code in range(33, 127):
+        kinds[code] = 1 if chr(code).isalpha() else 2 if chr(code).isdigit() else 3
+    kinds[[ord("'"), ord("|")]] = 0
+    return kinds
+
+
+KINDS = _byte_kinds()
+
+
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> "WordTokens":
+    """One tokeniser per worker process, so later tasks know the words of earlier ones."""
+    return WordTokens(path)
+
+
 class WordTokens:
     """Token ids of texts, tokenising each distinct word once.
 
     The vocabulary drops white space and no token crosses it, so a text's ids are
-    those of its words in order. Words are recognised by their 64-bit hash.
+    those of its words in order, signs and digits apart. Words are recognised by their 64-bit hash.
     """
 
     def __init__(self, path: str, keep: int = 1_000_000):
@@ -77,28 +99,33 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.flat = {}, []
-        self.begin, self.count, self.used = [], [], 0
+        self.known: dict[int, int] = {}
+        self.flat = np.zeros(0, np.uint32)  # ids of all known words, one after the other
+        self.count = np.zeros(0, np.int64)
+        self.begin = np.zeros(0, np.int64)
 
     def _learn(self, hashes: list[int], words: list[str]) -> None:
-        plain = [w for w in words if SEPARATOR not in w]
-        found: list[np.ndarray] = []
-        for i in range(0, len(plain), 1000):
-            text = SEPARATOR.join(plain[i:i + 1000])
+        flat, counts = [self.flat], [self.count]
+        # A word that holds the separator itself is tokenised apart.
+        odd = {i for i, w in enumerate(words) if SEPARATOR in w}
+        plain = [i for i in range(len(words)) if i not in odd]
+        for at in range(0, len(plain), 1000):
+            part = plain[at:at + 1000]
+            text = SEPARATOR.join([words[i] for i in part])
             ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-            found += [x[x != self.separator] for x in np.split(ids, np.flatnonzero(ids == self.separator))]
-        ids_of = iter(found)
-        for h, w in zip(hashes, words):
-            ids = next(ids_of) if SEPARATOR not in w else np.array(
-                self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32)
-            self.known[h] = len(self.begin)
-            self.begin.append(self.used)
-            self.count.append(len(ids))
-            self.flat.append(ids)
-            self.used += len(ids)
+            inside = ids != self.separator
+            flat.append(ids[inside])
+            counts.append(np.bincount(np.cumsum(~inside)[inside], minlength=len(part)))
+        for i in odd:
+            flat.append(np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, np.uint32))
+            counts.append(np.array([len(flat[-1])]))
+        size = len(self.count)
+        self.known.update(zip([hashes[i] for i in (*plain, *odd)], range(size, size + len(words))))
+        self.flat, self.count = np.concatenate(flat), np.concatenate(counts)
+        self.begin = np.cumsum(self.count) - self.count
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        words = Words(texts)
+        words = Words(texts, kinds=KINDS)
         hashes, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         keys = hashes.tolist()
         if len(self.known) > self.keep:
@@ -106,19 +133,18 @@ class WordTokens:
         new = [i for i, h in enumerate(keys) if h not in self.known]
         if new:
             self._learn([keys[i] for i in new], words.strings(at[new]))
-            self.flat = [np.concatenate(self.flat)]
         if not keys:
             return [np.zeros(0, np.uint32)] * len(texts)
         entry = np.array([self.known[h] for h in keys])
-        begin = np.array(self.begin)[entry][inverse]
-        count = np.array(self.count)[entry][inverse]
+        begin = self.begin[entry][inverse]
+        count = self.count[entry][inverse]
         ends = np.concatenate([[0], np.cumsum(count)])
-        ids = self.flat[0][np.repeat(begin - ends[:-1], count) + np.arange(ends[-1])]
+        ids = self.flat[np.repeat(begin - ends[:-1], count) + np.arange(ends[-1])]
         return np.split(ids, ends[words.first[1:-1]])
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 2048,
-                   end_id: int = 1, piece_tokens: int = 512, block_pieces: int = 1024) -> DataFrame:
+                   end_id: int = 1, piece_tokens: int = 512, block_pieces: int = 512) -> DataFrame:
     """Pack every document; one row per piece.
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit numbers;
@@ -128,7 +154,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 20
     """
 
     def pack(batches):
-        tokens = WordTokens(tokenizer_path)
+        tokens = word_tokens(tokenizer_path)
         sequence = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 32
         rest: list[tuple] = []
 

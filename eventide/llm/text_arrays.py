@@ -76,10 +76,11 @@ class Words:
     """The words of a batch of texts.
 
     ``first[d]:first[d + 1]`` are the words of text ``d``; ``starts`` and
-    ``ends`` are their places in ``data``; ``hashes`` their 64-bit hashes.
+    ``ends`` are their places in ``data``; ``hashes`` their 64-bit hashes. With ``kinds``,
+    a number per byte value, words are also cut between bytes of different non-zero kinds.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, kinds: np.ndarray | None = None):
         self.data, offsets = text_bytes(texts)
         n = len(self.data)
         inside = np.ones(256, bool)
@@ -88,6 +89,10 @@ class Words:
         begins, ends = is_word.copy(), is_word.copy()
         begins[1:] &= ~is_word[:-1]
         ends[:-1] &= ~is_word[1:]
+        if kinds is not None:
+            kind = kinds[self.data]
+            cut = np.flatnonzero((kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0))
+            begins[cut + 1] = ends[cut] = True
         # Neighbouring texts touch in the buffer: a text's edge also ends a word.
         edges = offsets[(offsets > 0) & (offsets < n)]
         begins[edges] = is_word[edges]
