@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -24,9 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import read
-from eventide.llm.text_arrays import Words, row_batch, small_batches
+from eventide.llm.text_arrays import Words, row_batch, small_batches, text_bytes
 
-SEPARATOR = "<|startoftext|>"  # a special token of the vocabulary, used between words
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids", pa.binary()), ("doc_tokens", pa.int64()),
                     ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -38,18 +38,28 @@ def difference_partition(lengths: list[int], parts: int) -> list[list[int]]:
     for i, length in enumerate(lengths):
         sums = np.zeros(parts, np.int64)
         sums[0] = length
-        heap.append((-length if parts > 1 else 0, i, sums, [[i]] + [[] for _ in range(parts - 1)]))
+        heap.append((-length if parts > 1 else 0, i, sums, i))
     heapq.heapify(heap)
     while len(heap) > 1:
         _, _, a, in_a = heapq.heappop(heap)
         _, order, b, in_b = heapq.heappop(heap)
         sums = a + b[::-1]  # largest first meets smallest first
         by_size = np.argsort(-sums, kind="stable")
-        merged = [x + y for x, y in zip(in_a, reversed(in_b))]
         sums = sums[by_size]
-        heapq.heappush(heap, (int(sums[-1] - sums[0]), order, sums,
-                              [merged[i] for i in by_size.tolist()]))
-    return [part for part in heap[0][3] if part] if heap else []
+        heapq.heappush(heap, (int(sums[-1] - sums[0]), order, sums, (in_a, in_b, by_size)))
+    # Undo the merges from the last to the first: ``place`` is where each part ended up.
+    windows = [[] for _ in range(parts)]
+    left = [(heap[0][3], np.arange(parts))] if heap else []
+    while left:
+        merge, place = left.pop()
+        if isinstance(merge, int):
+            windows[place[0]].append(merge)
+            continue
+        in_a, in_b, by_size = merge
+        before = np.empty_like(place)
+        before[by_size] = place
+        left += [(in_b, before[::-1]), (in_a, before)]
+    return [window for window in windows if window]
 
 
 def fill_windows(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -62,11 +72,7 @@ def fill_windows(lengths: list[int], capacity: int) -> list[list[int]]:
         parts += 1
 
 
-def _byte_kinds() -> np.ndarray:
-    """ASCII letters, digits and signs, between which the vocabulary's tokens always end.
-
-    Apostrophes (contractions), bars (special tokens) and non-ASCII bytes have no kind.
-    """
+def _ascii_kinds() -> np.ndarray:
     kinds = np.zeros(256, np.uint8)
     for code in range(33, 127):
         kinds[code] = 1 if chr(code).isalpha() else 2 if chr(code).isdigit() else 3
@@ -74,7 +80,20 @@ def _byte_kinds() -> np.ndarray:
     return kinds
 
 
-KINDS = _byte_kinds()
+ASCII_KINDS = _ascii_kinds()
+LETTERS = re.compile("[a-zà-öø-ÿ]+")
+
+
+def byte_kinds(data: np.ndarray) -> np.ndarray:
+    """Letters, digits and signs, between which the vocabulary's tokens always end.
+
+    Letters are those of ASCII and Latin-1. Apostrophes (contractions), bars (special
+    tokens) and other characters have no kind.
+    """
+    kinds = ASCII_KINDS[data]
+    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7))
+    kinds[accented] = kinds[accented + 1] = 1
+    return kinds
 
 
 @lru_cache(maxsize=1)
@@ -91,11 +110,12 @@ class WordTokens:
     """
 
     def __init__(self, path: str, keep: int = 1_000_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.keep = Tokenizer.from_file(path), keep
-        self.separator = self.tokenizer.token_to_id(SEPARATOR)
+        self.spelling = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.newline = self.spelling.pre_tokenize_str("\n")[0][0]
         self._forget()
 
     def _forget(self) -> None:
@@ -105,27 +125,34 @@ class WordTokens:
         self.begin = np.zeros(0, np.int64)
 
     def _learn(self, hashes: list[int], words: list[str]) -> None:
-        flat, counts = [self.flat], [self.count]
-        # A word that holds the separator itself is tokenised apart.
-        odd = {i for i, w in enumerate(words) if SEPARATOR in w}
-        plain = [i for i in range(len(words)) if i not in odd]
-        for at in range(0, len(plain), 1000):
-            part = plain[at:at + 1000]
-            text = SEPARATOR.join([words[i] for i in part])
-            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-            inside = ids != self.separator
-            flat.append(ids[inside])
-            counts.append(np.bincount(np.cumsum(~inside)[inside], minlength=len(part)))
-        for i in odd:
-            flat.append(np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, np.uint32))
-            counts.append(np.array([len(flat[-1])]))
+        """Add the ids of new words.
+
+        Words of Latin letters go to the vocabulary's merges at once, others through the whole tokeniser.
+        """
+        lower = [w.lower() for w in words]
+        letters = [i for i, w in enumerate(lower) if LETTERS.fullmatch(w)]
+        others = sorted(set(range(len(words))) - set(letters))
+        ids, counts = [], []
+        if letters:
+            spelled, _ = self.spelling.pre_tokenize_str("\n".join([lower[i] for i in letters]))[0]
+            merged = self.tokenizer.model.tokenize
+            for word in spelled.split(self.newline):
+                tokens = merged(word)
+                ids += [t.id for t in tokens]
+                counts.append(len(tokens))
+        for found in self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False):
+            ids += found.ids
+            counts.append(len(found.ids))
         size = len(self.count)
-        self.known.update(zip([hashes[i] for i in (*plain, *odd)], range(size, size + len(words))))
-        self.flat, self.count = np.concatenate(flat), np.concatenate(counts)
+        self.known.update(zip([hashes[i] for i in (*letters, *others)], range(size, size + len(words))))
+        self.flat = np.concatenate([self.flat, np.array(ids, np.uint32)])
+        self.count = np.concatenate([self.count, np.array(counts, np.int64)])
         self.begin = np.cumsum(self.count) - self.count
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        words = Words(texts, kinds=KINDS)
+        # A combining mark can join a small letter but not its capital, so case then matters.
+        data = text_bytes(texts)[0]
+        words = Words(texts, lower=not np.any((data == 0xCC) | (data == 0xCD)), kinds=byte_kinds)
         hashes, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         keys = hashes.tolist()
         if len(self.known) > self.keep:

@@ -11,7 +11,7 @@ two prefix sums. They are equal in every process and on every machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -77,10 +77,10 @@ class Words:
 
     ``first[d]:first[d + 1]`` are the words of text ``d``; ``starts`` and
     ``ends`` are their places in ``data``; ``hashes`` their 64-bit hashes. With ``kinds``,
-    a number per byte value, words are also cut between bytes of different non-zero kinds.
+    which numbers the bytes of ``data``, words are also cut between bytes of different non-zero kinds.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False, kinds: np.ndarray | None = None):
+    def __init__(self, texts: pa.Array, lower: bool = False, kinds: Callable[[np.ndarray], np.ndarray] | None = None):
         self.data, offsets = text_bytes(texts)
         n = len(self.data)
         inside = np.ones(256, bool)
@@ -90,7 +90,7 @@ class Words:
         begins[1:] &= ~is_word[:-1]
         ends[:-1] &= ~is_word[1:]
         if kinds is not None:
-            kind = kinds[self.data]
+            kind = kinds(self.data)
             cut = np.flatnonzero((kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0))
             begins[cut + 1] = ends[cut] = True
         # Neighbouring texts touch in the buffer: a text's edge also ends a word.

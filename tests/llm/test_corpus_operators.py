@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +109,19 @@ def test_packing_gives_every_token_once(documents, texts):
         assert at <= 256
 
 
+def test_word_tokens_equal_the_tokenizer_on_odd_spelling():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made-up texts: marks that join small letters only, contractions, special tokens, mixed scripts.
+    odd = ["J\u030c J j\u030c", "É. é× 3é4 don't DON'T x'S", "<|startoftext|> a<|endoftext|>b", "İstanbul \u212a ß ẞ ﬁ",
+           "ΟΔΟΣ Σας 日本語。abc １２ ½ a_b __", "Ċa Ã\x1c\x1d a\x85b", "é", "", None]
+    tokenizer, tokens = Tokenizer.from_file(path), packing.WordTokens(path)
+    for texts in (odd, *([t] for t in odd)):
+        for text, ids in zip(texts, tokens(pa.array(texts, pa.string()))):
+            assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
+
+
 def test_differencing_balances_and_raises_the_window_count():
     windows = packing.fill_windows([6, 6, 6], 10)  # 18 fits two windows only by volume
     assert sorted(map(len, windows)) == [1, 1, 1]
