@@ -4,7 +4,9 @@ Two sets with a Jaccard similarity of at least t share a token among the first
 |x| - ceil(t |x|) + 1 of each, if all sets are ordered alike. Ordering tokens from
 rare to frequent makes those prefixes selective. A shared prefix token gives a
 candidate only if the sizes allow the similarity (length filter) and the tokens
-left after it suffice (positional filter); a candidate pair is verified once.
+left after it suffice (positional filter). What is left is then bounded part by part: both
+sets are divided alike into ``PARTS`` by hash, and no part can share more members than the
+smaller of the two has (suffix filter). A candidate pair is verified once.
 
 Equal sets count as one. In a large group of near copies not every pair is compared:
 each prefix token first links its sets to the one nearest the group's common text,
@@ -24,8 +26,10 @@ from eventide.llm.tables import count_table, read, written
 from eventide.llm.text_arrays import Words, mix, row_batch, small_batches
 
 CELLS = 1 << 20  # counters of the shingle frequencies
+PARTS = 32  # parts of a set whose sizes bound an overlap
 COUNTS = pa.schema([("cell", pa.int32()), ("n", pa.int64())])
-SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64())])
+SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
+                  ("parts", pa.list_(pa.int32()))])
 POSTINGS = pa.schema([("token", pa.int64()), ("set_id", pa.int64()), ("n", pa.int32()), ("at", pa.int32())])
 MEMBERS = pa.schema([("set_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
@@ -59,6 +63,11 @@ class ShingleSets:
         # The sum of mixed members names a set whatever the order of its text.
         self.ids = mix(sums[self.first[1:]] - sums[self.first[:-1]] + self.sizes.astype(np.uint64)).view(np.int64)
 
+    def part_sizes(self) -> np.ndarray:
+        """Members of each text's set in each of ``PARTS`` parts, one row per text."""
+        part = self.text * PARTS + (mix(self.hashes) % np.uint64(PARTS)).astype(np.int64)
+        return np.bincount(part, minlength=len(self.sizes) * PARTS).reshape(-1, PARTS)
+
 
 def _per_batch(documents: DataFrame, rows_of, schema: str) -> DataFrame:
     def run(batches):
@@ -95,6 +104,14 @@ def _possible(a: str, b: str, percent: int):
             & (F.least(n_a - at_a, n_b - at_b) >= _needed(n_a + n_b, percent)))
 
 
+def _suffixes_suffice(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose parts are alike enough in size to share what is needed."""
+    total = lambda sizes: F.aggregate(sizes, F.lit(0), lambda x, y: x + y)
+    most = total(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)))
+    return (pairs.join(parts.toDF("a", "parts_a"), "a").join(parts.toDF("b", "parts_b"), "b")
+            .where(most >= _needed(total(F.col("parts_a")) + total(F.col("parts_b")), percent)).select("a", "b"))
+
+
 def _verified(documents: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the distinct pairs ``a, b`` whose whole sets are similar enough."""
     cell = lambda column: F.pmod(column, F.lit(CELLS)).cast("int").alias("cell")
@@ -127,7 +144,8 @@ def link_near_copies(documents: DataFrame, size: int = 5, percent: int = 80) ->
 
     def describe(batch):
         sets = ShingleSets(batch.column("text"), size)
-        return row_batch(SETS, doc_id=batch.column("doc_id").cast(pa.int64()), n_shingles=sets.sizes, set_id=sets.ids)
+        return row_batch(SETS, doc_id=batch.column("doc_id").cast(pa.int64()), n_shingles=sets.sizes,
+                         set_id=sets.ids, parts=pa.array(list(sets.part_sizes().astype(np.int32)), pa.list_(pa.int32())))
 
     def prefixes(batch):
         sets = ShingleSets(batch.column("text"), size)
@@ -142,22 +160,25 @@ def link_near_copies(documents: DataFrame, size: int = 5, percent: int = 80) ->
         return row_batch(POSTINGS, token=sets.hashes[order[keep]].view(np.int64), set_id=sets.ids[text],
                          n=n[keep].astype(np.int32), at=place[keep].astype(np.int32))
 
-    described = written(_per_batch(documents, describe, "doc_id long, n_shingles long, set_id long"), "sets")
+    described = written(_per_batch(documents, describe, "doc_id long, n_shingles long, set_id long, parts array<int>"), "sets")
     postings = written(_per_batch(documents, prefixes, "token long, set_id long, n int, at int"), "prefixes")
+    # Most tokens stand in one set only; narrow rows tell which do not.
+    repeated = (postings.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+                .where("low <> high").select("token"))
+    shared = written(postings.join(repeated, "token").distinct(), "postings")
+    parts = written(described.join(shared.select("set_id").distinct(), "set_id", "left_semi")
+                    .select("set_id", "parts").dropDuplicates(["set_id"]), "parts")
     # The set in which a token stands first holds the fewest rare tokens of its own.
-    centres = (postings.groupBy("token").agg(F.min(F.struct("at", "set_id", "n")).alias("c"),
-                                             F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-               .where("low <> high").select("token", "c"))
-    shared = written(postings.join(centres, "token").distinct(), "postings")
+    centres = shared.groupBy("token").agg(F.min(F.struct("at", "set_id", "n")).alias("c"))
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    near = written(shared.alias("p").select(F.struct("n", "at", "set_id").alias("p"), "c")
-                   .where((F.col("p.set_id") != F.col("c.set_id")) & _possible("p", "c", percent))
-                   .select(*pair(F.col("p.set_id"), F.col("c.set_id"))).distinct(), "pairs")
+    near = (shared.join(centres, "token").select(F.struct("n", "at", "set_id").alias("p"), "c")
+            .where((F.col("p.set_id") != F.col("c.set_id")) & _possible("p", "c", percent))
+            .select(*pair(F.col("p.set_id"), F.col("c.set_id"))).distinct())
+    near = written(_suffixes_suffice(near, parts, percent), "pairs")
     links = written(_verified(documents, near, size, percent), "links")
 
     found = components(links)
-    labelled = (shared.select("token", "set_id", "n", "at")
-                .join(found.toDF("set_id", "component"), "set_id", "left")
+    labelled = (shared.join(found.toDF("set_id", "component"), "set_id", "left")
                 .withColumn("component", F.coalesce("component", "set_id")))
     apart = (labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("token"))
@@ -168,7 +189,7 @@ def link_near_copies(documents: DataFrame, size: int = 5, percent: int = 80) ->
                                      & _possible("x", "y", percent))
             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
             .join(near, ["a", "b"], "left_anti"))
-    rest = written(rest, "pairs")
+    rest = written(_suffixes_suffice(rest, parts, percent), "pairs")
     if not rest.isEmpty():
         found = components(links.union(_verified(documents, rest, size, percent)))
 
