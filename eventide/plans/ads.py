@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import local_day
 from eventide.operators.scan import Agg, position
 from eventide.operators.windows import hop, hop_additive, top_n
+from eventide.sinks.outputs import write_outputs
 from eventide.sources.tables import read_table
 
 CLICK_LIMIT = 100
@@ -62,8 +63,12 @@ def click_fraud_alerts(spark: SparkSession, data_dir: str,
 
 def fraud_filtered_clicks(spark: SparkSession, data_dir: str,
                           width: int | None = None) -> DataFrame:
-    """The click stream without clicks past the 100th per user, ad and local day."""
-    return click_fraud(clicks(spark, data_dir), drop=True, width=width)[0]
+    """The click stream without clicks past the 100th per user, ad and local day.
+
+    The alerts for the 101st click are written beside it.
+    """
+    kept, alerts = click_fraud(clicks(spark, data_dir), drop=True, width=width)
+    return write_outputs("filtered-clicks", clicks=kept, alerts=alerts)["clicks"]
 
 
 def _province_windows(df: DataFrame, width: int | None = None) -> DataFrame:
@@ -86,7 +91,7 @@ def windowed_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_windowed_ad_clicks(spark: SparkSession, data_dir: str,
                                 width: int | None = None) -> DataFrame:
     """Sliding-window clicks per province after the blacklist filter."""
-    kept = click_fraud(clicks(spark, data_dir), drop=True, width=width)[0]
+    kept = fraud_filtered_clicks(spark, data_dir, width)
     return _province_windows(kept.select("province", "ts"), width)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import position
+from eventide.sinks.outputs import write_routed
 from eventide.sources.tables import read_table
 
 TIMEOUT = 900
@@ -138,9 +139,12 @@ def order_pay_outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 
 def order_pay_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per order paid within 15 min or timed out, plus every orphan payment."""
+    """Per order paid within 15 min or timed out, plus every orphan payment.
+
+    Paid orders, timeouts and orphan payments are written as outputs of their own.
+    """
     per_order, orphans = order_pay_outcomes(spark, data_dir)
-    return per_order.unionByName(orphans)
+    return write_routed("order-payments", per_order.unionByName(orphans), "status")
 
 
 def order_pay_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +152,8 @@ def order_pay_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows of an order are ordered by (event_time, seq); for each create the
     first later pay is the minimum over the following rows. An order holds a
-    handful of rows, so the window per order is small.
+    handful of rows, so the window per order is small. Matches and timeouts are
+    written as outputs of their own.
     """
     ev = events(spark, data_dir)
     after = (Window.partitionBy("order_id").orderBy("event_time", "seq")
@@ -157,10 +162,11 @@ def order_pay_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.struct("event_time", "seq"))).over(after)
     creates = ev.withColumn("_next", nxt).where(F.col("event_type") == "create")
     ok = F.col("_next").isNotNull() & (F.col("_next.event_time") - F.col("event_time") < TIMEOUT)
-    return creates.select("order_id", F.col("seq").alias("create_seq"),
-                          F.col("event_time").alias("create_time"),
-                          F.when(ok, "matched").otherwise("timeout").alias("status"),
-                          F.when(ok, F.col("_next.event_time")).alias("pay_time"))
+    found = creates.select("order_id", F.col("seq").alias("create_seq"),
+                           F.col("event_time").alias("create_time"),
+                           F.when(ok, "matched").otherwise("timeout").alias("status"),
+                           F.when(ok, F.col("_next.event_time")).alias("pay_time"))
+    return write_routed("order-pattern", found, "status")
 
 
 def order_receipt_audit(spark: SparkSession, data_dir: str) -> DataFrame:

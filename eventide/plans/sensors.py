@@ -22,6 +22,7 @@ from eventide.operators.scan import Agg, position, previous_row, running
 from eventide.operators.sequential import deadline_alerts, pieces, running_top_k
 from eventide.operators.windows import hop, sessions, top_n, tumble
 from eventide.session import work_dir
+from eventide.sinks.outputs import write_outputs, write_routed
 from eventide.sinks.payloads import json_messages
 from eventide.sinks.store import KeyedStore
 from eventide.sources.tables import SENSOR_RECORD, read_records, read_table
@@ -60,19 +61,15 @@ def reading_fields_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("seq", "f.field_no", "f.value"))
 
 
-def split_outputs(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(main, side): vc > 30 to main; everything else, as id and vc, to side."""
-    high = F.coalesce(F.col("vc") > 30, F.lit(False))
-    return (df.where(high).select("id", "ts", "vc", "seq"),
-            df.where(~high).select("id", "vc", "seq"))
-
-
 def split_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both outputs of the level split, tagged, from one pass over the input."""
+    """Levels above 30 to the output ``main``, all else without its time to ``side``.
+
+    Both are written apart from each other in one pass; the result holds both.
+    """
     high = F.coalesce(F.col("vc") > 30, F.lit(False))
-    return readings(spark, data_dir).select(
+    return write_routed("levels", readings(spark, data_dir).select(
         F.when(high, "main").otherwise("side").alias("output"), "id",
-        F.when(high, F.col("ts")).alias("ts"), "vc", "seq")
+        F.when(high, F.col("ts")).alias("ts"), "vc", "seq"), "output")
 
 
 # ------------------------------------------------------------ grouped totals
@@ -384,16 +381,18 @@ def sensor_jump_alerts(spark: SparkSession, data_dir: str,
             .select("id", "seq", "prev_vc", "vc"))
 
 
-def sensor_no_drop_alerts(spark: SparkSession, data_dir: str,
-                          width: int | None = None, duration_s: int = 10) -> DataFrame:
-    """Alert when a sensor's level has not fallen for 10 s of processing time.
+def no_drop_outputs(df: DataFrame, width: int | None = None,
+                    duration_s: int = 10) -> tuple[DataFrame, DataFrame]:
+    """(readings, alerts): an alert when a level has not fallen for ``duration_s`` of processing time.
+
+    Readings are forwarded unchanged; those without a level raise no alert.
 
     A fall (level below the previous one) always leaves no timer pending, and
     a reading arriving more than 10 s after every earlier one finds any timer
     already expired; the rows of a sensor are cut after every fall and at
     every such silence, and each piece is scanned on its own.
     """
-    base = levelled(spark, data_dir).withColumn("_a_us", F.unix_micros("arrival_ts"))
+    base = df.where(F.col("vc").isNotNull()).withColumn("_a_us", F.unix_micros("arrival_ts"))
     ranked = running(base, ["id"], ["seq"], [Agg("n", "count"), Agg("_a_max", "max", "_a_us")],
                      frame="rows", width=width)
     paired = previous_row(ranked, ["id"], "n", ["vc", "_a_max"])
@@ -404,7 +403,14 @@ def sensor_no_drop_alerts(spark: SparkSession, data_dir: str,
     cut = pieces(flagged, ["id"], "_fall", "_quiet").withColumn("_keep", ~F.col("_fall"))
     alerts = deadline_alerts(cut, ["id", "_piece"], "seq", "_a_us", "_keep",
                              duration_s * SECOND_US, ["id"])
-    return alerts.select("id", F.timestamp_micros("alert_us").alias("alert_time"), "start_seq")
+    return df, alerts.select("id", F.timestamp_micros("alert_us").alias("alert_time"), "start_seq")
+
+
+def sensor_no_drop_alerts(spark: SparkSession, data_dir: str,
+                          width: int | None = None, duration_s: int = 10) -> DataFrame:
+    """Alerts of levels that did not fall for 10 s; readings and alerts are written apart."""
+    forwarded, alerts = no_drop_outputs(readings(spark, data_dir), width, duration_s)
+    return write_outputs("no-drop", readings=forwarded, alerts=alerts)["alerts"]
 
 
 def sensor_control_labels(spark: SparkSession, data_dir: str,
