@@ -109,22 +109,6 @@ def _merge(op: str, col: Column) -> Column:
     return F.sum(col) if op in ("count", "sum") else _partial(op, col)
 
 
-def _combine(op: str, carried: Column, local: Column) -> Column:
-    if op == "count":
-        return F.coalesce(carried, F.lit(0)) + local
-    if op == "sum":
-        return (F.when(carried.isNull(), local)
-                .when(local.isNull(), carried)
-                .otherwise(carried + local))
-    if op == "max":
-        return F.when(carried.isNull(), local).when(local.isNull(), carried) \
-            .otherwise(F.when(local >= carried, local).otherwise(carried))
-    if op == "min":
-        return F.when(carried.isNull(), local).when(local.isNull(), carried) \
-            .otherwise(F.when(local <= carried, local).otherwise(carried))
-    raise ValueError(op)
-
-
 def _surrogates(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     """Non-null stand-ins for ``keys``: an is-null flag and a filled value each.
 

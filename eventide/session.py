@@ -63,13 +63,3 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return it.
-
-    Used between long chains of shuffles so that a lost executor recomputes
-    from the written data instead of from the source.
-    """
-    _checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
