@@ -5,9 +5,9 @@ unit). Windows are epoch-aligned and half-open ``[start, start + size)``.
 
 Hopping windows are computed through *panes*: rows are first aggregated per
 key and pane of width ``gcd(size, slide)`` (one partial aggregate per pane,
-combined map-side), and only the pane aggregates are fanned out to the
-``size / slide`` windows that contain them. With 720 windows per row (one hour
-sliding five seconds) this moves the fan-out from raw rows to pane rows.
+combined map-side). Pane aggregates are then shuffled by key and block of time,
+and copied to the ``size / slide`` windows that contain them only inside the task
+that adds the copies up, so no copy is shuffled.
 Only mergeable aggregates are allowed: ``count``, ``sum``, ``max``, ``min``.
 """
 
@@ -55,9 +55,33 @@ def hop(df: DataFrame, keys: list[str], time_col: str, size: int, slide: int,
     last = t - F.pmod(t, F.lit(slide))
     lower = t - F.lit(size)
     first = lower - F.pmod(lower, F.lit(slide)) + F.lit(slide)
-    fanned = panes.withColumn("_start", F.explode(F.sequence(first, last, F.lit(slide).cast("long"))))
-    return (fanned.groupBy(*keys, "_start")
-            .agg(*[_merge(a.op, F.col(a.name)).alias(a.name) for a in aggs]))
+    ranged = panes.withColumn("_first", first).withColumn("_last", last)
+    return merge_covered(ranged, keys, "_first", "_last", slide, size, aggs, "_start")
+
+
+SPANS_PER_BLOCK = 16
+
+
+def merge_covered(df: DataFrame, keys: list[str], first_col: str, last_col: str, step: int,
+                  span: int, aggs: list[Agg], name: str) -> DataFrame:
+    """Merge partial aggregates at every point that rows cover; adds the point as ``name``.
+
+    A row covers ``first, first + step, ..., last`` (multiples of ``step``, usually at
+    most ``span`` long; none if ``first > last``). Points are cut into blocks of 16 spans.
+    Rows are shuffled by key and block, about one in 16 to two blocks; copies for
+    the single points arise and are merged within the tasks. A key's block holds a
+    bounded number of points, so a hot key is spread over tasks.
+    """
+    length = step * -(-span // step) * SPANS_PER_BLOCK
+    first, last, block = F.col(first_col), F.col(last_col), F.col("_block")
+    long = lambda n: F.lit(n).cast("long")
+    begin = lambda point: point - F.pmod(point, long(length))
+    blocks = df.where(first <= last).withColumn(
+        "_block", F.explode(F.sequence(begin(first), begin(last), long(length))))
+    points = blocks.repartition(*keys, "_block").withColumn(name, F.explode(F.sequence(
+        F.greatest(first, block), F.least(last, block + long(length - step)), long(step))))
+    return (points.groupBy(*keys, "_block", name)
+            .agg(*[_merge(a.op, F.col(a.name)).alias(a.name) for a in aggs]).drop("_block"))
 
 
 def sessions(df: DataFrame, keys: list[str], time_col: str, gap: int,

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.lateness import watermark_before
-from eventide.operators.windows import top_n
+from eventide.operators.scan import Agg
+from eventide.operators.windows import merge_covered, top_n
 from eventide.sources.access_log import parse_access_log
 from eventide.sources.tables import read_table
 
@@ -83,16 +84,12 @@ def window_counts(counted: DataFrame) -> DataFrame:
     """Counted requests per (window end, url) as ``_end, url, views``.
 
     Requests are counted per (url, first end, last end) - for on-time rows
-    that is a 5 s pane - and only those counts are fanned out to the (at most
-    120) windows, combined map-side before the shuffle. At 120 windows per
-    group this beats change points (:func:`span_totals`), whose extra scans
-    only pay off for denser fan-outs such as 720 windows per pane.
+    that is a 5 s pane - and those counts are shuffled by url and block of time;
+    copies for the (at most 120) windows arise and are added up within the tasks.
     """
     grouped = counted.where(F.col("_lo") <= F.col("_hi")) \
-        .groupBy("url", "_lo", "_hi").agg(F.count(F.lit(1)).alias("n"))
-    ends = F.sequence("_lo", "_hi", F.lit(SLIDE).cast("long"))
-    fanned = grouped.withColumn("_end", F.explode(ends))
-    return fanned.groupBy("_end", "url").agg(F.sum("n").alias("views"))
+        .groupBy("url", "_lo", "_hi").agg(F.count(F.lit(1)).alias("views"))
+    return merge_covered(grouped, ["url"], "_lo", "_hi", SLIDE, SIZE, [Agg("views", "count")], "_end")
 
 
 def rank_windows(per_window: DataFrame) -> DataFrame:

@@ -167,9 +167,10 @@ def hot_items(spark: SparkSession, data_dir: str, size: int = HOUR, slide: int =
               n: int = 5) -> DataFrame:
     """Top ``n`` items by page views in every ``size`` window sliding ``slide``.
 
-    Views are counted per item and 5-minute pane first, panes are fanned out
-    to the 12 windows that contain them, and the top ``n`` per window are kept
-    with a group limit applied before the shuffle. Ties go to the smaller id.
+    Views are counted per item and 5-minute pane first. Panes are shuffled by item
+    and block of time and added up to the 12 windows that contain them within each
+    task; the top ``n`` per window are kept with a group limit applied before the
+    last shuffle. Ties go to the smaller id.
     """
     views = page_views(spark, data_dir).select("item_id", "ts")
     counts = hop(views, ["item_id"], "ts", size, slide, [Agg("views", "count")])
@@ -185,12 +186,22 @@ WITH panes AS (
   WHERE behavior = 'pv'
   GROUP BY item_id, ts - pmod(ts, 300)
 ),
+blocks AS (
+  SELECT item_id, pane, views,
+         explode(sequence(pane + 300 - pmod(pane + 300, 57600),
+                          pane + 3600 - pmod(pane + 3600, 57600), 57600)) AS block
+  FROM panes
+),
+spread AS (
+  SELECT * FROM blocks DISTRIBUTE BY item_id, block
+),
 windows AS (
   SELECT item_id, window_end, sum(views) AS views
-  FROM (SELECT item_id, views,
-               explode(sequence(pane + 300, pane + 3600, 300)) AS window_end
-        FROM panes)
-  GROUP BY item_id, window_end
+  FROM (SELECT item_id, block, views,
+               explode(sequence(greatest(pane + 300, block),
+                                least(pane + 3600, block + 57300), 300)) AS window_end
+        FROM spread)
+  GROUP BY item_id, block, window_end
 ),
 ranked AS (
   SELECT window_end, item_id, views,
@@ -207,8 +218,9 @@ def sql_hot_items(spark: SparkSession, data_dir: str,
                   view: str = "user_behavior_view") -> DataFrame:
     """Hot items as a SQL query over a registered view of the click stream.
 
-    The query counts 5-minute panes and fans them out to the 12 one-hour
-    windows that contain them, then ranks inside each window.
+    The query counts 5-minute panes, distributes them by item and 16-hour block of
+    window ends, adds them up to the 12 one-hour windows that contain them without
+    another shuffle, then ranks inside each window.
     """
     read_table(spark, data_dir, "user_behavior").createOrReplaceTempView(view)
     return spark.sql(HOT_ITEMS_SPARK_SQL.format(view=view))
