@@ -27,6 +27,7 @@ from eventide.llm.text_arrays import Words, mix, row_batch, small_batches
 
 CELLS = 1 << 20  # counters of the shingle frequencies
 PARTS = 32  # parts of a set whose sizes bound an overlap
+SALTS = 16  # tasks over which the documents of one group are spread
 COUNTS = pa.schema([("cell", pa.int32()), ("n", pa.int64())])
 SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
                   ("parts", pa.list_(pa.int32()))])
@@ -194,10 +195,13 @@ def link_near_copies(documents: DataFrame, size: int = 5, percent: int = 80) ->
         found = components(links.union(_verified(documents, rest, size, percent)))
 
     grouped = (described.join(found.toDF("set_id", "root"), "set_id", "left")
-               .withColumn("root", F.coalesce("root", "set_id")))
-    least = grouped.groupBy("root").agg(F.min("doc_id").alias("least"))
-    return grouped.join(least, "root").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least"))
+               .select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"),
+                       F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt")))
+    # Only groups of several rows are looked up, each in SALTS tasks.
+    least = (grouped.groupBy("root").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
+             .select("root", "least", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    return grouped.join(least, ["root", "salt"], "left").select(
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("least", "doc_id"))
         .otherwise(F.col("doc_id")).alias("component_id"))
 
 
