@@ -194,12 +194,13 @@ def link_near_copies(documents: DataFrame, size: int = 5, percent: int = 80) ->
     if not rest.isEmpty():
         found = components(links.union(_verified(documents, rest, size, percent)))
 
-    grouped = (described.join(found.toDF("set_id", "root"), "set_id", "left")
-               .select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"),
-                       F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt")))
-    # Only groups of several rows are looked up, each in SALTS tasks.
-    least = (grouped.groupBy("root").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
-             .select("root", "least", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    # Many documents may share one set or one group: each is looked up in SALTS tasks.
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    salted = described.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    grouped = (salted.join(found.toDF("set_id", "root").select("set_id", "root", salts), ["set_id", "salt"], "left")
+               .select("doc_id", "n_shingles", "salt", F.coalesce("root", "set_id").alias("root")))
+    least = (grouped.groupBy("root").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("root", "least", salts))
     return grouped.join(least, ["root", "salt"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("least", "doc_id"))
         .otherwise(F.col("doc_id")).alias("component_id"))
