@@ -18,7 +18,7 @@ from eventide.operators.lateness import classify_lateness
 from eventide.operators.scan import Agg, chunk_width, running
 from eventide.operators.windows import hop, top_n, tumble
 from eventide.session import work_dir
-from eventide.sources.tables import read_table
+from eventide.sources.tables import SCHEMAS, read_table
 
 HOUR = 3600
 
@@ -273,12 +273,13 @@ def catalog_table_scan(spark: SparkSession, data_dir: str,
     """Register the click stream as a persistent catalog table, read it by name.
 
     The table goes into ``database``; by default a new database of this run,
-    stored under the shared work folder, so no existing table is replaced.
+    stored under the shared work folder, so no existing table is replaced. The
+    table points at the files in place; no row is copied. ``data_dir`` must be absolute.
     """
     if database is None:
         database = f"eventide_{uuid.uuid4().hex[:12]}"
         location = work_dir(spark, "catalog")
         spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
     name = f"{database}.{table}"
-    read_table(spark, data_dir, "user_behavior").write.saveAsTable(name)
-    return spark.table(name)
+    return spark.catalog.createTable(name, path=f"{data_dir}/user_behavior.parquet", source="parquet",
+                                     schema=SCHEMAS["user_behavior"])
