@@ -30,24 +30,19 @@ def nearest(query: np.ndarray, own: int, approximate: np.ndarray, ids: np.ndarra
     """Ids and scores of the ``k`` best vectors, given approximate scores of all."""
     slack = (CELL - 1) / 2 * np.abs(query).sum() + 0.5
     best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    read_to, size, order = 0, min(len(ids), 8 * k), None
-    while read_to < len(ids):
-        if size < len(ids):
-            top = np.argpartition(-approximate, size)[:size + 1]
-            order = top[np.argsort(-approximate[top], kind="stable")]
-        else:
-            order = np.argsort(-approximate, kind="stable")
-        batch = order[read_to:size]
-        if len(best) >= k:  # only bounds that reach the k-th score are worth a read
-            batch = batch[approximate[batch] + slack >= best[k - 1]]
+    unread, size = np.arange(len(ids)), 8 * k
+    while len(unread):
+        # Each place leaves ``unread`` once, so ties at the border are neither lost nor read twice.
+        order = np.argpartition(-approximate[unread], size) if size < len(unread) else np.arange(len(unread))
+        batch, unread = unread[order[:size]], unread[order[size:]]
         batch = batch[ids[batch] != own]
         best_ids = np.concatenate([best_ids, ids[batch]])
         best = np.concatenate([best, vectors[batch].astype(np.int64) @ query])
         keep = np.lexsort((best_ids, -best))[:k]
         best_ids, best = best_ids[keep], best[keep]
-        if size >= len(ids) or (len(best) >= k and approximate[order[size]] + slack < best[k - 1]):
-            break
-        read_to, size = size, min(len(ids), 4 * size)
+        if len(best) >= k:  # only bounds that reach the k-th score are worth a read
+            unread = unread[approximate[unread] + slack >= best[k - 1]]
+        size *= 4
     return best_ids, best
 
 

@@ -173,6 +173,19 @@ def test_search_equals_brute_force(spark):
         assert best == [(i, scores[i]) for i in np.lexsort((np.arange(300), -scores)) if i != q][:7]
 
 
+def test_search_reads_each_of_many_equal_vectors_once():
+    rng = np.random.default_rng(6)
+    data = rng.integers(-30, 30, (4096, 16))
+    data[rng.permutation(4096)[:1500]] = data[0]
+    ids = rng.permutation(4096)
+    cells = data // vector_search.CELL * vector_search.CELL + (vector_search.CELL - 1) / 2
+    for query in (data[0], *rng.integers(-30, 30, (40, 16))):
+        found, scores = vector_search.nearest(query, ids[0], (cells @ query).astype(np.float32), ids, data, 20)
+        exact = data @ query
+        right = [i for i in np.lexsort((ids, -exact)) if i != 0][:20]
+        assert found.tolist() == ids[right].tolist() and scores.tolist() == exact[right].tolist()
+
+
 def test_personal_data_and_redaction(spark):
     text = "é mail a.b@c.org.x_y@d.com at 10.0.0.300 or 10.0.0.1, card 4111-1111 1111 1111, +1 (555) 010-9999."
     rows = [(0, text), (1, None), (2, ""), (3, "9" * 30_000), (4, "a" * 30_000)]
