@@ -372,15 +372,20 @@ def sql_arrival_hop_6s(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------------------ alerts
 
-def sensor_jump_alerts(spark: SparkSession, data_dir: str,
-                       width: int | None = None, threshold: int = 10) -> DataFrame:
-    """Alert when a level differs from the sensor's previous level by more than 10."""
-    ranked = position(levelled(spark, data_dir), ["id"], ["seq"], "n", width)
+def jumps(df: DataFrame, width: int | None = None, threshold: int = 10) -> DataFrame:
+    """Readings with a level that differs from their sensor's previous one by more than ``threshold``."""
+    ranked = position(df, ["id"], ["seq"], "n", width)
     paired = previous_row(ranked, ["id"], "n", ["vc"])
     return (paired.where(F.abs(F.col("vc") - F.col("prev_vc")) > threshold)
             .select("id", "seq", "prev_vc", "vc"))
 
 
+def sensor_jump_alerts(spark: SparkSession, data_dir: str,
+                       width: int | None = None, threshold: int = 10) -> DataFrame:
+    """Alert when a level differs from the sensor's previous level by more than 10."""
+    return jumps(levelled(spark, data_dir), width, threshold)
+
+
 def no_drop_outputs(df: DataFrame, width: int | None = None,
                     duration_s: int = 10) -> tuple[DataFrame, DataFrame]:
     """(readings, alerts): an alert when a level has not fallen for ``duration_s`` of processing time.

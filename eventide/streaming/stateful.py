@@ -1,107 +1,128 @@
-"""Per-sensor running operators on a stream, with keyed state.
+"""Per-sensor running operators on a stream.
 
-Spark's ``update`` mode emits one row per key and micro-batch, but these
-operators emit one row per reading, so they keep their own per-sensor state
-with ``applyInPandasWithState``: within a micro-batch a sensor's readings are
-sorted by seq and scanned, starting from the state left by earlier batches.
-Micro-batches must arrive in arrival order (as file or topic sources deliver
-them), so the state always holds the latest reading seen.
+These operators emit one row per reading, in the order of the readings. Every micro-batch
+is a segmented scan by sensor and range of seq, so that a sensor with most of the readings
+is spread over tasks. Between batches only one row per sensor is carried; it enters the
+next batch as a reading before its first one. Micro-batches must arrive in arrival order
+(as file or topic sources deliver them).
 
-* jump alerts: state = the sensor's last level; alert when a level differs
+* jump alerts: carries the sensor's last level; alert when a level differs
   from the previous one by more than 10.
-* running count: state = readings seen so far; each reading gets its position.
+* running count: carries the readings seen so far; each reading gets its position.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from eventide.operators.scan import Agg, running
+from eventide.plans.sensors import jumps
 from eventide.session import work_dir
+from eventide.sinks.store import list_names, path_exists
 from eventide.sources.streams import stream_table
-from eventide.streaming.runner import run_available, start
+from eventide.streaming.runner import run_available
 
-JUMP_OUT = T.StructType([T.StructField("id", T.StringType()), T.StructField("seq", T.LongType()),
-                         T.StructField("prev_vc", T.IntegerType()),
-                         T.StructField("vc", T.IntegerType())])
-JUMP_STATE = T.StructType([T.StructField("last_vc", T.IntegerType())])
-COUNT_OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
-                          T.StructField("count", T.LongType())])
-COUNT_STATE = T.StructType([T.StructField("seen", T.LongType())])
 
+class SensorScan:
+    """Output rows and carried rows of a running operator, one folder each per micro-batch.
 
-def _batch_rows(pdfs) -> pd.DataFrame:
-    return pd.concat(list(pdfs), ignore_index=True).sort_values("seq", kind="stable")
+    The carried rows are written last: a batch counts once they are complete, and is then
+    not processed again, so a batch repeated after a failure leaves no row twice.
+    """
 
+    schema: str
 
-def _jumps(threshold: int):
-    def step(key, pdfs, state):
-        rows = _batch_rows(pdfs)
-        last = state.get[0] if state.exists else None
-        seqs, prevs, levels = [], [], []
-        for seq, vc in zip(rows["seq"].to_numpy(), rows["vc"].to_numpy()):
-            vc = int(vc)
-            if last is not None and abs(vc - last) > threshold:
-                seqs.append(int(seq))
-                prevs.append(last)
-                levels.append(vc)
-            last = vc
-        state.update((last,))
-        yield pd.DataFrame({"id": [key[0]] * len(seqs), "seq": pd.Series(seqs, dtype="int64"),
-                            "prev_vc": pd.Series(prevs, dtype="int32"),
-                            "vc": pd.Series(levels, dtype="int32")})
-    return step
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.rows, self.carried = os.path.join(folder, "rows"), os.path.join(folder, "carried")
 
+    def prepared(self, readings: DataFrame) -> DataFrame:
+        """What the scan needs of each reading: ``id``, ``seq`` and the carried value."""
+        raise NotImplementedError
 
-def _counts(key, pdfs, state):
-    rows = _batch_rows(pdfs)
-    seen = state.get[0] if state.exists else 0
-    counts = range(seen + 1, seen + len(rows) + 1)
-    state.update((seen + len(rows),))
-    yield pd.DataFrame({"seq": rows["seq"].astype("int64").to_numpy(),
-                        "id": [key[0]] * len(rows),
-                        "count": pd.Series(list(counts), dtype="int64")})
+    def scanned(self, readings: DataFrame) -> DataFrame:
+        """Output rows; ``is_carried`` marks the rows that stand for earlier batches."""
+        raise NotImplementedError
 
+    def last(self, readings: DataFrame) -> DataFrame:
+        """One row per sensor for the next batch, without ``seq``."""
+        raise NotImplementedError
 
-def jump_alerts_stream(readings: DataFrame, threshold: int = 10) -> DataFrame:
-    levelled = readings.where(F.col("vc").isNotNull()).select("id", "seq", "vc")
-    return levelled.groupBy("id").applyInPandasWithState(
-        _jumps(threshold), JUMP_OUT, JUMP_STATE, "append", GroupStateTimeout.NoTimeout)
+    def _complete(self) -> dict[int, str]:
+        """Folder name of every completed batch."""
+        return {int(name.split("-")[0]): name for name in list_names(self.spark, self.carried)
+                if path_exists(self.spark, os.path.join(self.carried, name, "_SUCCESS"))}
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        complete = self._complete()
+        if batch_id in complete:
+            return
+        readings = self.prepared(batch).withColumn("is_carried", F.lit(False)).persist()
+        try:
+            both = readings
+            if complete:
+                first = readings.agg(F.min("seq")).first()[0] or 0
+                before = batch.sparkSession.read.parquet(os.path.join(self.carried, complete[max(complete)]))
+                both = readings.unionByName(before.withColumn("seq", F.lit(first - 1).cast("long"))
+                                            .withColumn("is_carried", F.lit(True)))
+            name = f"{batch_id}-{uuid.uuid4().hex}"
+            self.scanned(both).write.parquet(os.path.join(self.rows, name))
+            self.last(both).write.parquet(os.path.join(self.carried, name))
+        finally:
+            readings.unpersist()
 
-def running_count_stream(readings: DataFrame) -> DataFrame:
-    return readings.select("id", "seq").groupBy("id").applyInPandasWithState(
-        _counts, COUNT_OUT, COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
+    def result(self) -> DataFrame:
+        """The output rows of all completed batches."""
+        names = self._complete().values()
+        if not names:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[os.path.join(self.rows, name) for name in names])
 
 
-def start_to_folder(rows: DataFrame, sink_path: str, checkpoint: str, continuous: bool = True):
-    """Append a stream of output rows to a Parquet folder."""
-    writer = rows.writeStream.outputMode("append").format("parquet").option("path", sink_path)
-    return start(writer, checkpoint, continuous)
+class JumpAlerts(SensorScan):
+    schema = "id string, seq long, prev_vc int, vc int"
 
+    def prepared(self, readings: DataFrame) -> DataFrame:
+        return readings.where(F.col("vc").isNotNull()).select("id", "seq", "vc")
 
-def _bounded(spark: SparkSession, data_dir: str, build, purpose: str) -> DataFrame:
+    def scanned(self, readings: DataFrame) -> DataFrame:
+        return jumps(readings)  # a carried row has none before it, so it raises no alert
+
+    def last(self, readings: DataFrame) -> DataFrame:
+        return readings.groupBy("id").agg(F.max_by("vc", "seq").alias("vc"))
+
+
+class RunningCount(SensorScan):
+    schema = "seq long, id string, count long"
+
+    def prepared(self, readings: DataFrame) -> DataFrame:
+        return readings.select("id", "seq", F.lit(1).cast("long").alias("seen"))
+
+    def scanned(self, readings: DataFrame) -> DataFrame:
+        counted = running(readings, ["id"], ["seq"], [Agg("count", "sum", "seen")])
+        return counted.where("not is_carried").select("seq", "id", "count")
+
+    def last(self, readings: DataFrame) -> DataFrame:
+        return readings.groupBy("id").agg(F.sum("seen").alias("seen"))
+
+
+def _bounded(spark: SparkSession, data_dir: str, kind: type[SensorScan], purpose: str) -> DataFrame:
     folder = work_dir(spark, purpose)
-    sink = os.path.join(folder, "out")
+    scan = kind(spark, folder)
     readings = stream_table(spark, data_dir, "sensor_readings")  # one batch, so file order is free
-    writer = build(readings).writeStream.outputMode("append").format("parquet") \
-        .option("path", sink)
-    run_available(writer, os.path.join(folder, "checkpoint"))
-    return spark.read.parquet(sink)
+    run_available(readings.writeStream.foreachBatch(scan.process), os.path.join(folder, "checkpoint"))
+    return scan.result()
 
 
 def sensor_jump_alerts_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jump alerts computed as a stream with per-sensor state; same rows as the batch job."""
-    return _bounded(spark, data_dir, jump_alerts_stream, "jump-alerts").select(
-        "id", "seq", "prev_vc", "vc")
+    """Jump alerts computed as a stream; same rows as the batch job."""
+    return _bounded(spark, data_dir, JumpAlerts, "jump-alerts")
 
 
 def sensor_running_count_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running reading count per sensor as a stream; same rows as the batch job."""
-    return _bounded(spark, data_dir, running_count_stream, "running-count").select(
-        "seq", "id", "count")
+    return _bounded(spark, data_dir, RunningCount, "running-count")
