@@ -2,10 +2,10 @@
 
 E-mail addresses, IP addresses, card and phone numbers have a fixed form and are found
 by it. They are also the seeds for finding identifiers without one: the word before a
-seed is a lexical pattern, and other words that mix letters and digits are instances.
+seed is a lexical pattern, and other words that hold a digit are instances.
 Patterns and instances form a graph. In each round a pattern is worth the mean
 confidence of its instances, and an instance is doubted by no more than all its patterns
-together. Instances of trusted patterns are reported as kind ``id``. Spark SQL only.
+together. Instances trusted in one round support new patterns in the next. Instances of trusted patterns are reported as kind ``id``. Spark SQL only.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 LIKELY = {"email": "@", "ip": ".", "phone": "+"}  # without this character there is no match
-CANDIDATE = r"(?<!\S)(?=[^\s0-9]{0,60}[0-9])(?=[^\sA-Za-z]{0,60}[A-Za-z])\S{8,80}(?!\S)"
+CANDIDATE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-ROUNDS, SEEDS, TRUST = 3, 3, 0.6
+ROUNDS, SUPPORT, TRUST = 3, 3, 0.6
 SPAN = "array<struct<kind:string,start:int,end:int,value:string,before:string>>"
 
 
@@ -65,13 +65,14 @@ def _spans(kind: str, form: str) -> Column:
     def step(state, pair):
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        before = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(60)), r"(\S+)\s+$", 1))
+        lead = F.right(F.concat(state["last"], pair["gap"]), F.lit(60))  # the word before may be a match itself
+        before = F.lower(F.regexp_extract(lead, r"(\S+)\s+$", 1))
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
                         pair["value"].alias("value"), before.alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).cast(SPAN).alias("spans"))
+        return F.struct(end.alias("at"), F.right(pair["value"], F.lit(60)).alias("last"), F.concat(state["spans"], F.array(span)).cast(SPAN).alias("spans"))
 
     every = F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
+                        F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), none.alias("spans")), step, lambda state: state["spans"])
     return F.when(F.size(f"found_{kind}") > 0, F.filter(every, lambda s: _valid(kind, s["value"]))).otherwise(none)
 
 
@@ -85,8 +86,8 @@ def trusted_instances(occurrences: DataFrame) -> DataFrame:
     belief = edges.select("value", F.col("seed").cast("double").alias("belief")).groupBy("value").agg(F.max("belief").alias("belief"))
     for _ in range(ROUNDS):
         patterns = (edges.join(belief, "value").groupBy("before")
-                    .agg(F.avg("belief").alias("worth"), F.sum(F.col("seed").cast("int")).alias("seeds"))
-                    .where(F.col("seeds") >= SEEDS).select("before", "worth"))
+                    .agg(F.avg("belief").alias("worth"), F.count_if(F.col("belief") >= TRUST).alias("support"))
+                    .where(F.col("support") >= SUPPORT).select("before", "worth"))
         belief = written(edges.join(patterns, "before", "left").groupBy("value").agg(
             F.max("seed").alias("seed"),
             F.sum(F.log(1 - F.least(F.coalesce("worth", F.lit(0.0)), F.lit(0.99)))).alias("doubt"))

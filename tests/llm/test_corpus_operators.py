@@ -201,6 +201,19 @@ def test_personal_data_and_redaction(spark):
     assert not any(found[i].spans for i in (1, 2, 3, 4)) and found[1].clean is None
 
 
+def test_identifiers_are_learned_from_the_word_before(spark):
+    # All numbers and identifiers are made up for this test.
+    texts = [f"badge +1 555 010 77{i:02d} is here" for i in range(40)]
+    learned = {"badge": ["555-123-4567", "123-45-6789", "00417733", "K7", "x" * 90 + "1"]}
+    learned["pass"] = learned["badge"][:4] + ["ZK-99-1"]  # known identifiers make this word a pattern too
+    texts += [f"the {word} {value} here" for word, values in learned.items() for value in values]
+    texts += [f"version 2.{i} here" for i in range(9)] + ["row 7a badge 5512 K8 here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.value for s in r.spans] for r in personal_data.find_personal_data(docs, "doc_id").collect()}
+    assert [found[40 + i] for i in range(10)] == [[v] for values in learned.values() for v in values]
+    assert not any(found[i] for i in range(50, 59)) and found[59] == ["5512"]
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.claimed_slots(names, 1009), sharding.claimed_slots(names[:-1], 1009)
