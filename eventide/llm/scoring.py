@@ -1,108 +1,227 @@
 """Score documents by masked pseudo-likelihood.
 
-A small bidirectional network predicts each token from its two neighbours; the sum
-of the log-probabilities of all tokens scores a document, and the mean per token
+A small bidirectional network predicts each word from the two words on either side;
+the sum of the log-probabilities of all words scores a document, and the mean per word
 makes documents of different lengths comparable.
 
-Words are hashed to ``BUCKETS`` tokens. Tokens of similar frequency share one of
-``CLASSES`` classes, and P(token | sides) = P(class | sides) * P(token | class).
-With one neighbour on each side, counts of (left, centre, right) classes say all
-that training needs to know of the corpus: Spark counts them over every document,
-and the network is trained in NumPy on that bounded table, so no text is sampled.
+The vocabulary is counted over the whole corpus and grows with it. The network's output
+is a binary tree with one word per leaf: a word's probability is the product of the turns
+on the way to it, so all words together sum to one without visiting all of them. Words
+met less than ``LEAST`` times give too few examples to learn from. They share one leaf,
+whose probability is divided among them evenly.
+
+Every word of every document is a training example. Each task trains a copy of
+the network on its documents, and Spark combines the changes row by row.
 """
 
 from __future__ import annotations
 
+from copy import copy
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventide.llm.tables import count_table, read
+from eventide.llm.tables import read
 from eventide.llm.text_arrays import Words, per_text_sum, row_batch, small_batches
 
-BUCKETS = 1 << 16
-CLASSES = 64  # class 0 stands for a document's edge
-CELLS = pa.schema([("cell", pa.int32()), ("n", pa.int64())])
+LEAST = 5
+SIDES = (-2, -1, 1, 2)  # places of the neighbours
+WIDTH = 16  # length of a row; the last value of an output row is its bias
+STEP_WORDS = 1 << 16  # examples per training step
+SCORE_WORDS = 1 << 14  # words scored at once
+RATE, FULL = 0.1, 20  # in one step, up to FULL examples of a row add up; more are averaged
+EXAMPLES = 2_000_000  # a corpus with fewer words is gone through several times
+FINE = 1 << 11  # changes are whole multiples of 1 / FINE: four fit a long, and their sum depends on no order
+COUNTS = pa.schema([("word", pa.int64()), ("n", pa.int64())])
+CHANGES = pa.schema([("row", pa.int32()), ("n", pa.int32()), *((f"packed{i}", pa.int64()) for i in range(WIDTH // 4))])
 SCORES = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()),
                     ("log_likelihood", pa.float64()), ("per_token", pa.float64())])
 
 
-def _cells(documents: DataFrame, cells_of, size: int) -> DataFrame:
-    """Counts per cell of each task's documents, as sparse rows."""
+def count_words(documents: DataFrame) -> Vocabulary:
+    """The vocabulary of all documents; of rare words only their number and total reach Spark's driver."""
 
     def count(batches):
-        total = np.zeros(size, np.int64)
-        for batch in small_batches(batches):
-            total += np.bincount(cells_of(Words(batch.column("text"))), minlength=size)
-        at = np.flatnonzero(total)
-        yield row_batch(CELLS, cell=at.astype(np.int32), n=total[at])
+        for batch in small_batches(batches, max_bytes=16 << 20):
+            hashes = [Words(part.column("text")).hashes for part in small_batches([batch])]
+            found, n = np.unique(np.concatenate(hashes), return_counts=True)
+            yield row_batch(COUNTS, word=found.view(np.int64), n=n)
 
-    return documents.select("text").mapInArrow(count, "cell int, n long")
+    found = (documents.select("text").mapInArrow(count, "word long, n long")
+             .groupBy("word").agg(F.sum("n").alias("n"))
+             .groupBy(F.when(F.col("n") >= LEAST, F.col("word")).alias("word"))
+             .agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).toArrow())
+    known = found.filter(pc.is_valid(found.column("word")))
+    rare = found.filter(pc.is_null(found.column("word")))
+    return Vocabulary(known.column("word").to_numpy(), known.column("n").to_numpy(),
+                      pc.sum(rare.column("words")).as_py() or 0, pc.sum(rare.column("n")).as_py() or 0)
 
 
-def token_ids(words: Words) -> np.ndarray:
-    return (words.hashes % np.uint64(BUCKETS)).astype(np.int64)
+class Vocabulary:
+    """Words by falling count, and the tree over them.
 
+    The tree is cut where both parts weigh about the same. A cut before word ``s`` is
+    node ``s``; ``below[0, s]`` and ``below[1, s]`` are the next nodes to its left and
+    right, 0 for a leaf. ``below[0, 0]`` is the root.
+    """
 
-def frequency_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of every token, and its log-probability within the class.
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, rare_words: int, rare_count: int):
+        counts = np.append(counts, max(1, rare_count)).astype(np.float64)
+        order = np.argsort(-counts, kind="stable")
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order))
+        by_hash = np.argsort(hashes)
+        self.hashes, self.rank, self.rare = hashes[by_hash], rank[:-1][by_hash], int(rank[-1])
+        self.rare_share = -np.log(max(1, rare_words))
+        self.size, self.total = len(counts), int(counts.sum())
+        self.edge = self.size  # stands for places outside the document
+        self.below, self.bias = np.zeros((2, self.size), np.int32), np.zeros(self.size)
+        sums = np.concatenate([[0], np.cumsum(counts[order])])
+        lo, hi, up, side = (np.array([x]) for x in (0, self.size, 0, 0))
+        while True:
+            open_ = hi - lo > 1
+            lo, hi, up, side = lo[open_], hi[open_], up[open_], side[open_]
+            if not len(lo):
+                break
+            half = (sums[lo] + sums[hi]) / 2
+            cut = np.searchsorted(sums, half)
+            cut = np.clip(cut - (half - sums[cut - 1] < sums[cut] - half), lo + 1, hi - 1)
+            self.below[side, up] = cut
+            self.bias[cut] = np.log((sums[hi] - sums[cut]) / (sums[cut] - sums[lo]))
+            side = np.repeat([0, 1], len(cut))
+            lo, hi, up = np.concatenate([lo, cut]), np.concatenate([cut, hi]), np.concatenate([cut, cut])
 
-    Classes are cut along falling frequency into parts of near-equal total count.
-    Counts are raised by one, so tokens never met keep a probability.
-    """
-    counts = counts + 1.0
-    order = np.argsort(-counts, kind="stable")
-    mass = np.cumsum(counts[order]) - counts[order] / 2
-    classes = np.empty(len(counts), np.int64)
-    classes[order] = 1 + np.minimum(CLASSES - 2, (mass / counts.sum() * (CLASSES - 1)).astype(np.int64))
-    total = np.bincount(classes, counts, CLASSES)
-    return classes, np.log(counts / total[classes])
-
-
-def sides(words: Words, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Classes of the left neighbour, the word and the right neighbour."""
-    centre = classes[token_ids(words)]
-    left, right = np.zeros_like(centre), np.zeros_like(centre)
-    left[1:], right[:-1] = centre[:-1], centre[1:]
-    full = words.counts > 0
-    left[words.first[:-1][full]] = 0
-    right[words.first[1:][full] - 1] = 0
-    return left, centre, right
+    def ids(self, words: Words) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(words), self.rare, np.int32)
+        hashes = words.hashes.view(np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.rank[at], np.int32(self.rare))
+
+    def neighbours(self, words: Words, ids: np.ndarray) -> np.ndarray:
+        """For each of ``SIDES``, the word at that distance within the same text."""
+        reach = max(SIDES)
+        at = np.arange(len(ids)) + reach * (words.text_of + 1)
+        padded = np.full(len(ids) + reach * (len(words.first) + 1), self.edge, np.int32)
+        padded[at] = ids
+        return np.stack([padded[at + side] for side in SIDES])
+
+    def turns(self, ids: np.ndarray):
+        """Level by level: which words are still on their way, their node, and whether they turn right."""
+        at, node = np.arange(len(ids)), np.full(len(ids), self.below[0, 0])
+        while True:
+            on = node > 0
+            at, node = at[on], node[on]
+            if not len(at):
+                return
+            right = ids[at] >= node
+            yield at, node, right
+            node = self.below[right.view(np.int8), node]
 
 
 class WindowNetwork:
-    """Embeddings of both neighbours, one hidden layer, softmax over the classes."""
-
-    def __init__(self, hidden: int = 48, seed: int = 7):
-        rng = np.random.default_rng(seed)
-        self.weights = [rng.normal(0, 0.3, shape) for shape in
-                        ((CLASSES, hidden), (CLASSES, hidden), (hidden, CLASSES), (1, CLASSES))]
-
-    def forward(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and class log-probabilities for every pair of neighbours."""
-        left, right, out, bias = self.weights
-        hidden = np.tanh(left[:, None, :] + right[None, :, :]).reshape(CLASSES**2, -1)
-        scores = hidden @ out + bias
-        scores[:, 0] = -1e9  # no word is an edge
-        scores -= scores.max(1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
-
-    def fit(self, counts: np.ndarray, steps: int = 300, rate: float = 0.03) -> "WindowNetwork":
-        """Full-batch Adam on counts of (left, centre, right) classes."""
-        target = counts.transpose(0, 2, 1).reshape(CLASSES**2, CLASSES) / max(1, counts.sum())
-        seen = target.sum(1, keepdims=True)
-        first, second = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
-        for step in range(1, steps + 1):
-            hidden, logs = self.forward()
-            wrong = np.exp(logs) * seen - target
-            back = (wrong @ self.weights[2].T * (1 - hidden**2)).reshape(CLASSES, CLASSES, -1)
-            slopes = (back.sum(1), back.sum(0), hidden.T @ wrong, wrong.sum(0, keepdims=True))
-            for i, slope in enumerate(slopes):
-                first[i] = 0.9 * first[i] + 0.1 * slope
-                second[i] = 0.99 * second[i] + 0.01 * slope**2
-                self.weights[i] -= (rate * first[i] / (1 - 0.9**step)
-                                    / (np.sqrt(second[i] / (1 - 0.99**step)) + 1e-9))
-        return self
+    """Rows for the words around, one hidden layer, and a row for each node of the tree.
+
+    A word has one row for all places around the centre; it enters the hidden layer
+    rotated by its place, so word order counts.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, seed: int = 7):
+        self.vocabulary = vocabulary
+        size = vocabulary.size
+        self.rows = np.zeros((2 * size + 1, WIDTH), np.float32)  # nodes, then words and the edge
+        self.rows[:size, -1] = vocabulary.bias
+        self.rows[size:] = np.random.default_rng(seed).normal(0, 0.3, (size + 1, WIDTH))
+
+    def hidden(self, around: np.ndarray) -> np.ndarray:
+        total = np.zeros((around.shape[1], WIDTH), np.float32)
+        for i, ids in enumerate(around):
+            total += np.roll(self.rows[self.vocabulary.size + ids], i * WIDTH // len(SIDES), 1)
+        total = np.tanh(total)
+        total[:, -1] = 1
+        return total
+
+    def log_probabilities(self, ids: np.ndarray, around: np.ndarray) -> np.ndarray:
+        hidden = self.hidden(around)
+        logs = np.where(ids == self.vocabulary.rare, self.vocabulary.rare_share, 0.0)
+        for at, node, right in self.vocabulary.turns(ids):
+            score = np.einsum("ij,ij->i", hidden.take(at, 0), self.rows.take(node, 0))
+            logs[at] -= np.maximum(np.where(right, -score, score), 0) + np.log1p(np.exp(-np.abs(score)))
+        return logs
+
+    def learn(self, ids: np.ndarray, around: np.ndarray, uses: np.ndarray) -> None:
+        """One step on some words; ``uses`` counts the examples of every row."""
+        order = np.argsort(ids)  # words below one node now stand together
+        ids, around = ids[order], around[:, order]
+        hidden = self.hidden(around)
+        back = np.zeros_like(hidden)
+        for at, node, right in self.vocabulary.turns(ids):
+            here, out = hidden.take(at, 0), self.rows.take(node, 0)
+            wrong = (right - 1 / (1 + np.exp(-np.einsum("ij,ij->i", here, out))))[:, None].astype(np.float32)
+            out *= wrong
+            here *= wrong
+            if len(at) == len(ids):
+                back += out
+            else:
+                back[at] += out
+            self._move(node, here, uses)
+        back *= 1 - hidden**2
+        rows = self.vocabulary.size + around.ravel()
+        steps = np.concatenate([np.roll(back, -(i * WIDTH // len(SIDES)), 1) for i in range(len(SIDES))])
+        order = np.argsort(rows)
+        self._move(rows[order], steps.take(order, 0), uses)
+
+    def _move(self, rows: np.ndarray, steps: np.ndarray, uses: np.ndarray) -> None:
+        """Add to each row its steps; equal rows stand together."""
+        first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+        n, rows = np.diff(np.append(first, len(rows))), rows[first]
+        scale = (RATE * np.minimum(1, FULL / n)).astype(np.float32)
+        self.rows[rows] += np.add.reduceat(steps, first, axis=0) * scale[:, None]
+        uses[rows] += n
+
+
+def train(documents: DataFrame) -> WindowNetwork:
+    """A network that has learned from every word of ``documents``."""
+    vocabulary = count_words(documents)
+    network = WindowNetwork(vocabulary)
+    passes = max(1, EXAMPLES // vocabulary.total)
+    shared = documents.sparkSession.sparkContext.broadcast(network)
+
+    def learn(batches):
+        mine = copy(shared.value)
+        mine.rows = mine.rows.copy()
+        uses = np.zeros(len(mine.rows), np.int64)
+        for batch in small_batches(batches):
+            words = Words(batch.column("text"))
+            ids = mine.vocabulary.ids(words)
+            around = mine.vocabulary.neighbours(words, ids)
+            for _ in range(passes):
+                for at in range(0, len(ids), STEP_WORDS):
+                    mine.learn(ids[at:at + STEP_WORDS], around[:, at:at + STEP_WORDS], uses)
+        used = np.flatnonzero(uses)
+        for at in range(0, len(used), 1 << 16):
+            rows = used[at:at + (1 << 16)]
+            change = np.rint((mine.rows[rows] - shared.value.rows[rows]) * FINE)
+            packed = np.clip(change, -32768, 32767).astype("<i2").view("<i8")
+            yield row_batch(CHANGES, row=rows.astype(np.int32), n=np.minimum(uses[rows], 1 << 30).astype(np.int32),
+                            **{f"packed{i}": np.ascontiguousarray(packed[:, i]) for i in range(WIDTH // 4)})
+
+    def value(i):
+        return F.shiftright(F.shiftleft(f"packed{i // 4}", 48 - i % 4 * 16), 48)
+
+    # As within a step: up to FULL examples of a row add up, more are averaged over the tasks.
+    share = F.greatest(1 / F.count(F.lit(1)), F.least(F.lit(1.0), FULL / F.sum("n"))) / FINE
+    changes = (documents.select("text")
+               .mapInArrow(learn, "row int, n int, " + ", ".join(f"packed{i} long" for i in range(WIDTH // 4)))
+               .repartition("row").groupBy("row")
+               .agg(*((F.sum(value(i)) * share).cast("float").alias(f"c{i}") for i in range(WIDTH))).toArrow())
+    rows = changes.column("row").to_numpy()
+    for i in range(WIDTH):
+        network.rows[rows, i] += changes.column(f"c{i}").to_numpy()
+    return network
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -111,23 +230,19 @@ def score_documents(documents: DataFrame) -> DataFrame:
     A text without words (null, empty, blanks) has 0 tokens, log-likelihood 0 and a
     null mean. Repeated rows are scored once each. Other columns are ignored.
     """
-    counts = count_table(_cells(documents, token_ids, BUCKETS), BUCKETS)
-    classes, within = frequency_classes(counts)
-
-    def triples(words):
-        left, centre, right = sides(words, classes)
-        return (left * CLASSES + centre) * CLASSES + right
-
-    seen = count_table(_cells(documents, triples, CLASSES**3), CLASSES**3)
-    _, logs = WindowNetwork().fit(seen.reshape((CLASSES,) * 3).astype(float)).forward()
-    # Every pair of neighbours is predicted once; scoring a token is then a look-up.
-    predicted = logs.reshape((CLASSES,) * 3).transpose(0, 2, 1).ravel()
+    shared = documents.sparkSession.sparkContext.broadcast(train(documents))
 
     def score(batches):
+        network = shared.value
         for batch in small_batches(batches):
             words = Words(batch.column("text"))
-            total = per_text_sum(predicted[triples(words)] + within[token_ids(words)], words.first)
-            n = words.counts
+            ids = network.vocabulary.ids(words)
+            around, logs = network.vocabulary.neighbours(words, ids), np.empty(len(ids))
+            order = np.argsort(ids)  # words below one node share its row in the processor's cache
+            for at in range(0, len(ids), SCORE_WORDS):
+                some = order[at:at + SCORE_WORDS]
+                logs[some] = network.log_probabilities(ids[some], around[:, some])
+            total, n = per_text_sum(logs, words.first), words.counts
             yield row_batch(SCORES, doc_id=batch.column("doc_id").cast(pa.int64()), n_tokens=n,
                             log_likelihood=total,
                             per_token=pa.array(total / np.maximum(n, 1), mask=n == 0))

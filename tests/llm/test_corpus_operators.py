@@ -142,6 +142,28 @@ def test_likelihood_prefers_word_order(spark):
     assert (found[88].n_tokens, found[88].log_likelihood, found[88].per_token) == (0, 0.0, None)
 
 
+def test_likelihood_sees_wrong_words_of_like_frequency(spark):
+    # Two made-up topics whose words are equally frequent. Only the second word before a verb tells which one fits.
+    rng = random.Random(9)
+    pairs = [(f"animal{i}", f"sound{i}") for i in range(12)]
+    def text(shift):
+        return " ".join(f"{pairs[i][0]} often {pairs[(i + shift) % 12][1]} ." for i in rng.choices(range(12), k=30))
+    rows = list(enumerate([text(0) for _ in range(150)] + [text(5) for _ in range(5)]))
+    found = {r.doc_id: r.per_token for r in scoring.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert min(found[i] for i in range(150)) > max(found[i] for i in range(150, 155)) + 0.2
+
+
+def test_word_probabilities_sum_to_one():
+    counts = np.array([900, 40, 40, 7, 5, 300])
+    vocabulary = scoring.Vocabulary(np.arange(6) * 10, counts, 3, 4)
+    network = scoring.WindowNetwork(vocabulary)
+    network.rows[:vocabulary.size] += np.random.default_rng(1).normal(0, 1, (vocabulary.size, scoring.WIDTH))
+    ids = np.arange(7, dtype=np.int32)
+    logs = network.log_probabilities(ids, np.ones((4, 7), np.int32))
+    logs[vocabulary.rare] += np.log(3)  # three rare words share one leaf
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_quality_on_held_out_labels(spark):
     rng = random.Random(2)
     clean = lambda: " ".join(rng.choices("the river ran past old stone houses and quiet fields".split(), k=60))
