@@ -7,7 +7,8 @@ grouped exactly, so none is lost and false alarms cost time, not correctness.
 
 The sketch counts one rare run of words per stretch of windows (the run with the least
 hash in each window) instead of every window. Equal windows share that run, so its
-count still bounds theirs from above, at a twentieth of the sketch's load.
+count still bounds theirs from above, at a twentieth of the sketch's load. These runs are
+counted first, and the sketch gets so many cells that few of them share one at any size.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from eventide.llm.tables import read
 from eventide.llm.text_arrays import Words, mix, row_batch, small_batches
 
-CELL_BITS = 24  # width of each of the two sketch rows: 2 MB of bits in a task
-CELLS = pa.schema([("cell", pa.int32()), ("n", pa.int32())])
+LEAST_BITS = 24  # least width of each of the two sketch rows: 2 MB of bits in a task
+CELLS_PER_RUN = 4
+CELLS = pa.schema([("cell", pa.int64()), ("n", pa.int32())])
 WINDOWS = pa.schema([("window", pa.int64()), ("doc_id", pa.int64()), ("text_id", pa.int32()), ("at", pa.int32())])
 KEPT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 
@@ -41,33 +43,47 @@ def anchors(words: Words, window: int, run: int = 10) -> tuple[np.ndarray, np.nd
     return at, hashes, least[at]
 
 
-def sketch_cells(values: np.ndarray) -> np.ndarray:
+def rare_runs(texts: pa.Array, window: int) -> np.ndarray:
+    """The least hash of each stretch of windows that share it."""
+    words = Words(texts)
+    at, _, least = anchors(words, window)
+    text = words.text_of[at]
+    new = np.ones(len(at), bool)
+    new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
+    return least[new]
+
+
+def sketch_bits(documents: DataFrame, window: int) -> int:
+    """Bits of a cell's number, so that each row has ``CELLS_PER_RUN`` cells or more for every run."""
+
+    def count(batches):
+        n = sum(len(rare_runs(batch.column("text"), window)) for batch in small_batches(batches))
+        yield pa.RecordBatch.from_pydict({"n": pa.array([n], pa.int64())})
+
+    runs = documents.select("text").mapInArrow(count, "n long").agg(F.sum("n")).first()[0] or 0
+    return max(LEAST_BITS, (CELLS_PER_RUN * runs - 1).bit_length())
+
+
+def sketch_cells(values: np.ndarray, bits: int) -> np.ndarray:
     """The two cells of each value, one per sketch row."""
-    width = np.uint64((1 << CELL_BITS) - 1)
-    return np.concatenate([values & width, (mix(values) & width) + np.uint64(1 << CELL_BITS)]).astype(np.int64)
+    width = np.uint64((1 << bits) - 1)
+    return np.concatenate([values & width, (mix(values) & width) + np.uint64(1 << bits)]).astype(np.int64)
 
 
-def repeated_cells(documents: DataFrame, window: int) -> np.ndarray:
+def repeated_cells(documents: DataFrame, window: int, width: int) -> np.ndarray:
     """Bits of the sketch cells that count two or more."""
 
     def sketch(batches):
         for batch in small_batches(batches, max_bytes=16 << 20):
-            found = []
-            for part in small_batches([batch]):
-                words = Words(part.column("text"))
-                at, _, least = anchors(words, window)
-                text = words.text_of[at]
-                new = np.ones(len(at), bool)
-                new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
-                found.append(sketch_cells(least[new]))
+            found = [sketch_cells(rare_runs(part.column("text"), window), width) for part in small_batches([batch])]
             cells, n = np.unique(np.concatenate(found), return_counts=True)
-            yield row_batch(CELLS, cell=cells.astype(np.int32), n=np.minimum(n, 2).astype(np.int32))
+            yield row_batch(CELLS, cell=cells, n=np.minimum(n, 2).astype(np.int32))
 
-    bits = (documents.select("text").mapInArrow(sketch, "cell int, n int")
+    bits = (documents.select("text").mapInArrow(sketch, "cell long, n int")
             .groupBy("cell").agg(F.sum("n").alias("n")).where("n >= 2")
             .groupBy(F.shiftright("cell", 15).alias("block"))
-            .agg(F.bitmap_construct_agg(F.col("cell").bitwiseAND(32767).cast("long")).alias("bits")).toArrow())
-    table = np.zeros((2 << CELL_BITS) // 8, np.uint8)
+            .agg(F.bitmap_construct_agg(F.col("cell").bitwiseAND(32767)).alias("bits")).toArrow())
+    table = np.zeros((2 << width) // 8, np.uint8)
     for block, part in zip(bits.column("block").to_pylist(), bits.column("bits").to_pylist()):
         table[block * 4096:(block + 1) * 4096] = np.frombuffer(part, np.uint8)
     return table
@@ -81,14 +97,16 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     text has no words. Rows with a null ``doc_id`` keep all words; repeated rows lose the
     same words.
     """
-    repeated = repeated_cells(documents, window)
+    width = sketch_bits(documents, window)
+    shared = documents.sparkSession.sparkContext.broadcast(repeated_cells(documents, window, width))
     documents = documents.select("doc_id", "text", F.hash("text").alias("text_id"))
 
     def suspects(batches):
+        repeated = shared.value
         for batch in small_batches(batches):
             words = Words(batch.column("text"))
             at, hashes, least = anchors(words, window)
-            cells = sketch_cells(least)
+            cells = sketch_cells(least, width)
             hit = (repeated[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1
             both = np.flatnonzero(hit[:len(at)] & hit[len(at):])
             text = words.text_of[at[both]]

@@ -86,6 +86,16 @@ def test_repeated_passages_equal_brute_force(documents, texts):
     assert removed > 1000
 
 
+def test_sketch_grows_with_the_corpus(documents, monkeypatch):
+    monkeypatch.setattr(passages, "LEAST_BITS", 15)
+    many = documents.crossJoin(documents.sparkSession.range(40).withColumnRenamed("id", "copy")).select(
+        F.concat_ws(" ", F.transform(F.split("text", " "), lambda w: F.concat(w, F.col("copy").cast("string")))).alias("text"))
+    small, large = (passages.sketch_bits(d, 50) for d in (documents, many))
+    assert small == 15 < large
+    bits = np.unpackbits(passages.repeated_cells(many, 50, large))
+    assert bits.mean() < 0.1
+
+
 def test_packing_gives_every_token_once(documents, texts):
     from tokenizers import Tokenizer
 
