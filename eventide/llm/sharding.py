@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import read
+from eventide.session import work_dir
 
 SLOTS = 65_537  # prime, so every step visits all slots
 
@@ -61,7 +62,9 @@ def write_shards(placed: DataFrame, path: str) -> None:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, among 256 shards."""
+    """Write whole documents to 256 shards; what each written shard holds."""
     names = [f"shard-{i:03d}" for i in range(256)]
     placed = place_rows(read(spark, data_dir, "documents"), "doc_id", names)
-    return placed.select("doc_id", "source", "n_chars", "shard")
+    path = f"{work_dir(spark, 'shards')}/documents"
+    write_shards(placed, path)
+    return spark.read.schema(placed.schema).parquet(path).select("doc_id", "source", "n_chars", "shard")

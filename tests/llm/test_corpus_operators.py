@@ -259,6 +259,18 @@ def test_shards_are_even_and_stable(spark):
         sharding.claimed_slots(names, 1000)
 
 
+def test_written_shards_hold_whole_documents(spark, tmp_path, monkeypatch):
+    rows = [(i if i % 5 else None, f"text {i}", "web", 7) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(sharding, "work_dir", lambda spark, purpose: str(tmp_path / purpose))
+    found = sharding.sharded_documents(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "source", "n_chars", "shard"] and found.count() == 300
+    written = spark.read.parquet(str(tmp_path / "shards" / "documents"))
+    assert sorted(r.text for r in written.collect()) == sorted(r[1] for r in rows)
+    assert {(r.doc_id, r.shard) for r in written.collect()} == {(r.doc_id, r.shard) for r in found.collect()}
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(8)
     words = {"aa": "the house with three windows and their garden".split(), "bb": "das haus mit drei fenstern und ihrem garten".split()}
