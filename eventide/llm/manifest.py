@@ -6,13 +6,15 @@ and hold the digests beside them. A recursive Spark query climbs from the leaves
 root, collects what stands beside the path, and hashes each document's present state on
 the way: it reaches the stored root only if the document is unchanged.
 
-The leaves of one run share all their ancestors, so they climb together as one row.
-Everything is Spark SQL.
+A block of 16 runs shares all its further ancestors, so its leaves climb together as one row,
+and those whose present state gives the same hash climb as one. Digests are kept as 32 bytes;
+what is hashed is their hexadecimal text. Everything is Spark SQL.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,29 +25,39 @@ from eventide.llm.tables import read, written
 WIDTH = 16  # digests in a run
 TOP = ""  # the tree over the sources; a source's own tree is named "=" and the source, or "-" for null
 
-NODES = ("id struct<tree: string, level: int, place: long>, left string, right string, "
-         "parent struct<tree: string, level: int, place: long>, subroot string")
+NODES = ("id struct<tree: string, level: int, place: long>, left binary, right binary, "
+         "parent struct<tree: string, level: int, place: long>, subroot binary")
 
 # ``beside``: the digests that a proof needs, from the bottom up. ``folded``: the hashes that
-# the present state of each member of the run gives at ``node``.
+# the present states of the block's leaves give at ``node``.
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT id AS node, members, folded, '' AS beside, CAST(NULL AS STRING) AS subroot FROM {runs}
+  SELECT id AS block, id AS node, folded, X'' AS beside, CAST(NULL AS BINARY) AS subroot FROM {blocks}
   UNION ALL
-  SELECT nodes.parent, members, transform(folded, x -> sha2(concat(left, x, right), 256)),
+  SELECT block, nodes.parent, transform(folded, x -> unhex(sha2(lower(hex(concat(left, x, right))), 256))),
          concat(beside, left, right), coalesce(climb.subroot, nodes.subroot)
   FROM climb JOIN {nodes} AS nodes ON climb.node = nodes.id
 )
-SELECT members, folded, beside, coalesce(subroot, :root) AS subroot FROM climb
+SELECT block, folded, beside, coalesce(subroot, :root) AS subroot FROM climb
 WHERE node.tree = :tree AND node.level = :level
 """
 
 
+def hashed(digests: Column) -> Column:
+    """SHA-256 of the hexadecimal text of one or more digests."""
+    return F.unhex(F.sha2(F.lower(F.hex(digests)), 256))
+
+
+def chained(digests: Column) -> Column:
+    """The digests of an array, one after the other."""
+    return F.aggregate(digests, F.lit(b""), lambda x, y: F.concat(x, y))
+
+
 def leaf_digest(*fields: Column) -> Column:
     """SHA-256 of the fields, each as its length in bytes and its value, ``-`` if null."""
     texts = [field.cast("string") for field in fields]
-    return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-"))
-                             for t in texts]), 256)
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-"))
+                                     for t in texts]), 256))
 
 
 def placed(rows: DataFrame, order: list[str]) -> DataFrame:
@@ -69,24 +81,34 @@ def runs_of(nodes: DataFrame, level: int, *columns: str) -> DataFrame:
     runs = nodes.groupBy("tree", F.expr(f"place div {WIDTH}").alias("place"), "size").agg(
         F.array_sort(F.collect_list(F.struct("place", "digest", *columns))).alias("members"))
     alone = F.col("size") == 1  # a single node is not hashed again
-    digest = F.when(alone, F.col("members")[0]["digest"]).otherwise(F.sha2(F.array_join("members.digest", ""), 256))
+    digest = F.when(alone, F.col("members")[0]["digest"]).otherwise(hashed(chained(F.col("members.digest"))))
     return runs.select("tree", "place", F.expr(f"(size + {WIDTH - 1}) div {WIDTH}").alias("size"), "members",
                        F.struct("tree", F.lit(level).alias("level"), "place").alias("id"), digest.alias("digest"))
 
 
-def beside(at: Column) -> tuple[Column, Column]:
+def beside(members: str, at: Column) -> tuple[Column, Column]:
     """The digests before and after the member at place ``at`` of its run."""
-    part = lambda start, length: F.array_join(F.slice("members.digest", start, length), "")
+    part = lambda start, length: chained(F.slice(f"{members}.digest", start, length))
     return part(F.lit(1), at), part(at + 2, F.lit(WIDTH))
 
 
+def fold(states: Callable[[Column], Column]) -> Column:
+    """What each present state that ``states`` gives of a member makes of the digest of its run."""
+    def member_states(member: Column, at: Column) -> Column:
+        left, right = beside("members", at)
+        alone = F.col("digest") == member["digest"]  # the only node of its tree
+        return F.transform(states(member), lambda x: F.when(alone, x).otherwise(hashed(F.concat(left, x, right))))
+
+    return F.transform("members", member_states)
+
+
 def grow(nodes: DataFrame, level: int) -> tuple[list[DataFrame], DataFrame]:
     """Parent-linked rows for all ``nodes`` and those above them, and the last node of each tree."""
     links, ends = [], [nodes.where("size = 1")]
     most = nodes.agg(F.max("size")).first()[0] or 0
     while most > 1:
         runs = written(runs_of(nodes.where("size > 1"), level, "id"), "nodes")
-        left, right = beside(F.col("at"))
+        left, right = beside("members", F.col("at"))
         links.append(runs.select("*", F.posexplode("members").alias("at", "member")).select(
             "member.id", left.alias("left"), right.alias("right"), F.col("id").alias("parent"),
             F.when((F.col("tree") == TOP) & (F.col("member.id.tree") != TOP), F.col("member.digest")).alias("subroot")))
@@ -113,8 +135,11 @@ def prove_documents(documents: DataFrame, present: Column) -> DataFrame:
     leaves = documents.select(
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("-")).alias("tree"), "doc_id",
         leaf_digest(*fields, F.col("text")).alias("digest"), leaf_digest(*fields, present).alias("present"))
-    runs = written(runs_of(placed(leaves, ["doc_id", "digest", "present"]), 1, "doc_id", "present"), "runs")
-    links, subroots = grow(runs.drop("members"), 2)
+    runs = runs_of(placed(leaves, ["doc_id", "digest", "present"]), 1, "doc_id", "present")
+    runs = runs.withColumn("states", F.flatten(fold(lambda leaf: F.array(leaf["present"]))))
+    blocks = runs_of(runs.withColumnRenamed("members", "leaves"), 2, "leaves", "states")
+    blocks = written(blocks.withColumn("states", fold(lambda run: run["states"])), "blocks")
+    links, subroots = grow(blocks.drop("members", "states"), 3)
     sources = subroots.select(F.lit(TOP).alias("tree"), F.col("tree").alias("source_tree"), "id", "digest")
     more, top = grow(placed(sources, ["source_tree"]).drop("source_tree"), 1)
     top = top.first()
@@ -122,23 +147,23 @@ def prove_documents(documents: DataFrame, present: Column) -> DataFrame:
         return spark.createDataFrame([], "doc_id long, leaf string, subroot string, root string, "
                                          "proof_sha256 string, folded_root string, verified boolean")
 
-    def fold(member: Column, at: Column) -> Column:
-        left, right = beside(at)
-        whole = F.sha2(F.concat(left, member["present"], right), 256)
-        return F.when(F.col("digest") == member["digest"], member["present"]).otherwise(whole)  # alone in its source
-
-    runs = runs.withColumn("folded", F.transform("members", fold))
+    states = F.array_distinct(F.flatten("states"))
     nodes = reduce(DataFrame.union, links + more) if links + more else spark.createDataFrame([], NODES)
-    # As many rows as there are runs climb; the session's limit on recursion is meant for runaway queries.
+    # As many rows as there are blocks climb; the session's limit on recursion is meant for runaway queries.
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     climbed = spark.sql(CLIMB, {"root": top["digest"], "tree": top["id"]["tree"], "level": top["id"]["level"]},
-                        runs=runs.select("id", "folded", F.transform("members", lambda m: F.struct(
-                            m["doc_id"].alias("doc_id"), m["digest"].alias("digest"))).alias("members")), nodes=nodes)
-    left, right = beside(F.col("at"))
-    return climbed.select("*", F.posexplode("members").alias("at", "member")).select(
-        "member.doc_id", F.col("member.digest").alias("leaf"), "subroot", F.lit(top["digest"]).alias("root"),
-        F.sha2(F.concat(left, right, "beside"), 256).alias("proof_sha256"),
-        F.col("folded")[F.col("at")].alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+                        blocks=blocks.select("id", states.alias("folded")), nodes=nodes)
+    text = lambda digest: F.lower(F.hex(digest))
+    found = (blocks.select("id", "members", "states").join(climbed, F.col("id") == F.col("block"))
+             .select("*", states.alias("distinct_states"), F.posexplode("members").alias("run_at", "run"))
+             .select("*", F.posexplode("run.leaves").alias("at", "leaf")))
+    path = F.concat(*beside("run.leaves", F.col("at")), *beside("members", F.col("run_at")), "beside")
+    state = F.col("states")[F.col("run_at")][F.col("at")]
+    folded = F.element_at("folded", F.array_position("distinct_states", state).cast("int"))
+    return found.select(
+        "leaf.doc_id", text(F.col("leaf.digest")).alias("leaf"), text(F.col("subroot")).alias("subroot"),
+        F.lit(top["digest"].hex()).alias("root"), F.sha2(text(path), 256).alias("proof_sha256"),
+        text(folded).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
 def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
