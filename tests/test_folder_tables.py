@@ -10,10 +10,10 @@ from pyspark.sql import types as T
 from eventide.operators.scan import chunk_width
 from eventide.plans import sensors
 from eventide.sources.messages import parse_csv_messages
-from eventide.streaming import aggregates, hot_urls_live, relay, stateful, word_count
+from eventide.streaming import aggregates, hot_urls_live, keyed, relay, word_count
 
 JOBS = [hot_urls_live.hot_urls_live, word_count.resumable_word_count, aggregates.sensor_upsert_counts,
-        relay.sensor_json_relay, stateful.sensor_running_count_live, stateful.sensor_jump_alerts_live]
+        relay.sensor_json_relay, keyed.sensor_running_count_live, keyed.sensor_jump_alerts_live]
 
 
 @pytest.fixture(scope="module")
