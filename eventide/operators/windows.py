@@ -13,8 +13,10 @@ Only mergeable aggregates are allowed: ``count``, ``sum``, ``max``, ``min``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import gcd
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -200,3 +202,22 @@ def hop_additive(df: DataFrame, keys: list[str], time_col: str, size: int, slide
     out = span_totals(ranged, keys, "_first", "_last", slide, merged, width)
     casts = [F.col(a.name).cast("long").alias(a.name) for a in aggs]
     return out.select(*keys, F.col("_point").alias("_start"), *casts)
+
+
+def window_apply(df: DataFrame, keys: list[str], time: str, size: int, function: Callable[[pd.DataFrame], pd.DataFrame],
+                 schema: str, most_rows: int = 1_000_000) -> DataFrame:
+    """What ``function`` makes of all rows of each tumbling window of each key.
+
+    For results that no built-in aggregate gives: the rows of one window are handed over
+    whole, as a pandas frame with the column ``window_start``. ``time`` and ``size`` are in
+    epoch seconds. One task holds a window, so one with over ``most_rows`` rows stops the
+    job with an error instead of exhausting its memory part by part.
+    """
+    start = F.col(time) - F.pmod(F.col(time), F.lit(size))
+
+    def bounded(rows: pd.DataFrame) -> pd.DataFrame:
+        if len(rows) > most_rows:
+            raise ValueError(f"a window holds {len(rows)} rows, more than {most_rows}: choose shorter windows or more keys")
+        return function(rows)
+
+    return df.withColumn("window_start", start).groupBy(*keys, "window_start").applyInPandas(bounded, schema)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from eventide.functions.udfs import register_all
 from eventide.operators.counts import count_tumble, trailing_frames
 from eventide.operators.scan import Agg, position, previous_row, running
 from eventide.operators.sequential import deadline_alerts, pieces, running_top_k
-from eventide.operators.windows import hop, sessions, top_n, tumble
+from eventide.operators.windows import hop, sessions, top_n, tumble, window_apply
 from eventide.session import work_dir
 from eventide.sinks.outputs import write_outputs, write_routed
 from eventide.sinks.payloads import json_messages
@@ -324,6 +325,17 @@ def sensor_sessions_5s(spark: SparkSession, data_dir: str,
                       "readings", "vc_sum")
 
 
+def sensor_hourly_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median level per sensor and hour, and the median distance of its levels from it."""
+    def spread(rows: pd.DataFrame) -> pd.DataFrame:
+        middle = rows["vc"].median()
+        return pd.DataFrame({"id": rows["id"].iloc[:1], "window_start": pd.to_datetime(rows["window_start"].iloc[:1], unit="s"),
+                             "median_vc": middle, "spread": (rows["vc"] - middle).abs().median()})
+
+    return window_apply(levelled(spark, data_dir).select("id", "ts", "vc"), ["id"], "ts", 3600, spread,
+                        "id string, window_start timestamp, median_vc double, spread double")
+
+
 def arrival_tumbling_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor in 5 s windows of arrival (processing) time."""
     df = _with_arrival_us(readings(spark, data_dir))
