@@ -4,5 +4,6 @@
 * ``windows``    - tumbling, hopping (panes or change points) and session windows; top-N.
 * ``counts``     - count windows and short trailing row frames.
 * ``lateness``   - arrival-order watermarks and on-time / late / too-late labels.
-* ``sequential`` - restartable timers and failure bursts on bounded pieces.
+* ``timers``     - timers that start when none runs: failure bursts, levels that do not fall.
+* ``sequential`` - the highest values so far.
 """

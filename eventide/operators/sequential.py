@@ -1,141 +1,12 @@
-"""Order-dependent state machines, run on bounded groups with Arrow batches.
-
-Some detections depend on a deadline that is itself set by earlier rows
-(a timer restarted only when none is running), which no associative scan
-expresses. These run in ``mapInPandas`` - but never per key: the rows of a
-key are first cut, with DataFrame operations, at rows where the state is
-provably empty or about to expire (after a fall in level or a non-failure;
-at a row later than every earlier time of its key by more than the timer),
-and each piece is scanned on its own, many pieces per task.
-"""
+"""Values that depend on the order of rows, run on bounded chunks with Arrow batches."""
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import Agg, CHUNK, chunk_of, chunk_width, positions_width, running
-
-
-def _sorted_pieces(df: DataFrame, group: list[str], order: str) -> DataFrame:
-    """Hash-partition by piece and sort each partition by (piece, order).
-
-    Many pieces share one partition and are scanned in one Python call; the
-    scan resets its state where the piece changes.
-    """
-    return df.repartition(*[F.col(c) for c in group]).sortWithinPartitions(*group, order)
-
-
-def deadline_alerts(df: DataFrame, group: list[str], order: str, time_col: str,
-                    restart_col: str, duration_us: int, out_keys: list[str]) -> DataFrame:
-    """Alerts of a restartable timer within each group.
-
-    Rows are taken in ``order``. Before a row at time ``a``: a pending deadline
-    ``D < a`` fires (an alert at ``D``) and clears. Then a row with
-    ``restart_col`` true starts a deadline ``a + duration`` when none is
-    pending; a row with it false clears a pending deadline. A deadline left at
-    the end of the group fires. ``time_col`` is in microseconds.
-    Output: ``out_keys``, alert_us, start_seq.
-    """
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    schema = ", ".join([*[f"{k} {types[k]}" for k in out_keys], "alert_us bigint",
-                        "start_seq bigint"])
-    cols = list(dict.fromkeys([*group, *out_keys, order, time_col, restart_col, "seq"]))
-
-    def scan(batches):
-        state = {"piece": None, "deadline": None, "start": None, "keys": None}
-        for pdf in batches:
-            out = {k: [] for k in out_keys}
-            alerts, starts = [], []
-
-            def fire():
-                for k, v in zip(out_keys, state["keys"]):
-                    out[k].append(v)
-                alerts.append(state["deadline"])
-                starts.append(state["start"])
-                state["deadline"] = None
-
-            pieces = list(zip(*[pdf[c].to_numpy() for c in group]))
-            keys = list(zip(*[pdf[c].to_numpy() for c in out_keys]))
-            for piece, key, a, r, s in zip(pieces, keys, pdf[time_col].to_numpy(),
-                                           pdf[restart_col].to_numpy(), pdf["seq"].to_numpy()):
-                if piece != state["piece"]:
-                    if state["deadline"] is not None:
-                        fire()
-                    state.update(piece=piece, deadline=None, start=None, keys=key)
-                if state["deadline"] is not None and state["deadline"] < a:
-                    fire()
-                if r:
-                    if state["deadline"] is None:
-                        state["deadline"], state["start"] = int(a) + duration_us, int(s)
-                else:
-                    state["deadline"] = None
-            res = {k: pd.Series(out[k], dtype=pdf[k].dtype) for k in out_keys}
-            res["alert_us"] = np.array(alerts, dtype="int64")
-            res["start_seq"] = np.array(starts, dtype="int64")
-            yield pd.DataFrame(res)
-        if state["deadline"] is not None:
-            res = {k: [v] for k, v in zip(out_keys, state["keys"])}
-            res["alert_us"] = [state["deadline"]]
-            res["start_seq"] = [state["start"]]
-            yield pd.DataFrame(res)
-
-    return _sorted_pieces(df.select(*cols), group, order).mapInPandas(scan, schema)
-
-
-def failure_bursts(df: DataFrame, group: list[str], within: int) -> DataFrame:
-    """Bursts of failures closing ``within`` seconds after their first failure.
-
-    Rows are taken in seq order; ``_fail`` marks failures. Before a row, an
-    open burst closes if the row's time is past its deadline. A failure with no
-    open burst opens one (deadline = its time + within); a failure with one
-    joins it; a non-failure discards an open burst. Bursts still open at the
-    end close. Closed bursts with at least two failures are reported.
-    """
-    schema = "user_id bigint, first_seq bigint, first_time bigint, last_time bigint, failures int"
-    columns = ["user_id", "first_seq", "first_time", "last_time", "failures"]
-    dtypes = {"user_id": "int64", "first_seq": "int64", "first_time": "int64",
-              "last_time": "int64", "failures": "int32"}
-    cols = list(dict.fromkeys([*group, "user_id", "event_time", "_fail", "seq"]))
-
-    def scan(batches):
-        state = {"piece": None, "burst": None}
-
-        def close(rows):
-            b = state["burst"]
-            if b is not None and b[5] >= 2:
-                rows.append((b[0], b[1], b[2], b[4], b[5]))
-            state["burst"] = None
-
-        for pdf in batches:
-            rows = []
-            pieces = list(zip(*[pdf[c].to_numpy() for c in group]))
-            for piece, user, t, fail, s in zip(pieces, pdf["user_id"].to_numpy(),
-                                               pdf["event_time"].to_numpy(),
-                                               pdf["_fail"].to_numpy(), pdf["seq"].to_numpy()):
-                if piece != state["piece"]:
-                    close(rows)
-                    state["piece"] = piece
-                b = state["burst"]
-                if b is not None and t > b[3]:
-                    close(rows)
-                if fail:
-                    if state["burst"] is None:
-                        # user, first_seq, first_time, deadline, last_time, count
-                        state["burst"] = [int(user), int(s), int(t), int(t) + within, int(t), 1]
-                    else:
-                        state["burst"][4] = int(t)
-                        state["burst"][5] += 1
-                else:
-                    state["burst"] = None
-            yield pd.DataFrame(rows, columns=columns).astype(dtypes)
-        rows = []
-        close(rows)
-        yield pd.DataFrame(rows, columns=columns).astype(dtypes)
-
-    return _sorted_pieces(df.select(*cols), group, "seq").mapInPandas(scan, schema)
+from eventide.operators.scan import CHUNK, chunk_of, chunk_width
 
 
 def running_top_k(df: DataFrame, keys: list[str], value: str, k: int,
@@ -189,18 +60,3 @@ def running_top_k(df: DataFrame, keys: list[str], value: str, k: int,
 
     return joined.groupBy(*keys, CHUNK).applyInPandas(
         lambda pdf: scan(pdf), out_schema)
-
-
-def pieces(df: DataFrame, keys: list[str], ends_after: str, starts_at: str,
-           name: str = "_piece") -> DataFrame:
-    """Number the pieces of each key in position order (column ``n``).
-
-    A piece ends after a row where ``ends_after`` is true (the row belongs to
-    the piece it ends) and a new piece starts at a row where ``starts_at`` is
-    true. Computed as running sums over positions, so it is a segmented scan.
-    """
-    cut = F.col(ends_after).cast("long") + F.col(starts_at).cast("long")
-    counted = running(df, keys, ["n"], [Agg("_cuts", "sum", cut)], frame="rows",
-                      width=positions_width())
-    return counted.withColumn(name, F.col("_cuts") - F.col(ends_after).cast("long")) \
-        .drop("_cuts")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import Agg, chunk_width, position, previous_row, running
-from eventide.operators.sequential import failure_bursts, pieces
+from eventide.operators.timers import timer_runs
 from eventide.sources.tables import read_table
 
 WITHIN = 2
@@ -78,20 +78,7 @@ def login_fail_pattern(spark: SparkSession, data_dir: str,
 
 def login_failure_bursts(spark: SparkSession, data_dir: str,
                          width: int | None = None) -> DataFrame:
-    """Bursts of at least two failures closing 2 s after their first failure.
-
-    A non-failure always leaves no burst open, and a failure more than 2 s
-    after every earlier event of the user closes any open burst; each user's
-    rows are cut after every non-failure and at every such failure, and the
-    pieces are scanned independently.
-    """
-    df = logins(spark, data_dir).withColumn("_fail", _is_fail())
-    ranked = running(df, ["user_id"], ["seq"],
-                     [Agg("n", "count"), Agg("_t_max", "max", "event_time")],
-                     frame="rows", width=width)
-    paired = previous_row(ranked, ["user_id"], "n", ["_t_max"])
-    flagged = paired.withColumn("_other", ~F.col("_fail")).withColumn(
-        "_late", F.col("_fail") & F.coalesce(
-            F.col("event_time") > F.col("prev__t_max") + WITHIN, F.lit(True)))
-    cut = pieces(flagged, ["user_id"], "_other", "_late")
-    return failure_bursts(cut, ["user_id", "_piece"], WITHIN)
+    """Bursts of at least two failures closing 2 s after their first failure."""
+    bursts = timer_runs(logins(spark, data_dir), ["user_id"], "seq", "event_time", _is_fail(), WITHIN, width)
+    return bursts.where("rows >= 2").select("user_id", F.col("seq").alias("first_seq"), "first_time", "last_time",
+                                            F.col("rows").cast("int").alias("failures"))

@@ -6,7 +6,7 @@ seq; wherever a job counts readings, each copy is a separate reading.
 
 One sensor may send a large share of all readings, so no job here partitions
 raw rows by sensor alone: running values use the segmented scan, windows are
-pre-aggregated, and order-dependent alerts run on bounded pieces.
+pre-aggregated, and timers are followed by links between rows.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from eventide.functions.udfs import register_all
 from eventide.operators.counts import count_tumble, trailing_frames
-from eventide.operators.scan import Agg, position, previous_row, running
-from eventide.operators.sequential import deadline_alerts, pieces, running_top_k
+from eventide.operators.scan import Agg, position, positions_width, previous_row, running
+from eventide.operators.sequential import running_top_k
+from eventide.operators.timers import timer_runs
 from eventide.operators.windows import hop, sessions, top_n, tumble, window_apply
 from eventide.session import work_dir
 from eventide.sinks.outputs import write_outputs, write_routed
@@ -402,25 +403,18 @@ def no_drop_outputs(df: DataFrame, width: int | None = None,
                     duration_s: int = 10) -> tuple[DataFrame, DataFrame]:
     """(readings, alerts): an alert when a level has not fallen for ``duration_s`` of processing time.
 
-    Readings are forwarded unchanged; those without a level raise no alert.
-
-    A fall (level below the previous one) always leaves no timer pending, and
-    a reading arriving more than 10 s after every earlier one finds any timer
-    already expired; the rows of a sensor are cut after every fall and at
-    every such silence, and each piece is scanned on its own.
+    Readings are forwarded unchanged; those without a level raise no alert. The first level and
+    every one that is no fall starts a timer if none runs; a fall stops it.
     """
-    base = df.where(F.col("vc").isNotNull()).withColumn("_a_us", F.unix_micros("arrival_ts"))
-    ranked = running(base, ["id"], ["seq"], [Agg("n", "count"), Agg("_a_max", "max", "_a_us")],
-                     frame="rows", width=width)
-    paired = previous_row(ranked, ["id"], "n", ["vc", "_a_max"])
-    flagged = paired \
-        .withColumn("_fall", F.coalesce(F.col("vc") < F.col("prev_vc"), F.lit(False))) \
-        .withColumn("_quiet", F.coalesce(
-            F.col("_a_us") > F.col("prev__a_max") + duration_s * SECOND_US, F.lit(False)))
-    cut = pieces(flagged, ["id"], "_fall", "_quiet").withColumn("_keep", ~F.col("_fall"))
-    alerts = deadline_alerts(cut, ["id", "_piece"], "seq", "_a_us", "_keep",
-                             duration_s * SECOND_US, ["id"])
-    return df, alerts.select("id", F.timestamp_micros("alert_us").alias("alert_time"), "start_seq")
+    base = df.where(F.col("vc").isNotNull()).withColumn("arrival_us", F.unix_micros("arrival_ts"))
+    placed = position(base.select("id", "seq", "vc", "arrival_us"), ["id"], ["seq"], "place", width)
+    placed = write_outputs("no-drop", placed=placed)["placed"]  # read three times below
+    ranked = previous_row(placed, ["id"], "place", ["vc"])
+    kept = F.coalesce(F.col("vc") >= F.col("prev_vc"), F.lit(True))
+    duration = duration_s * SECOND_US
+    alerts = timer_runs(ranked, ["id"], "place", "arrival_us", kept, duration, positions_width())
+    return df, alerts.select("id", F.timestamp_micros(F.col("first_time") + duration).alias("alert_time"),
+                             F.col("seq").alias("start_seq"))
 
 
 def sensor_no_drop_alerts(spark: SparkSession, data_dir: str,
