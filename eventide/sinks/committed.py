@@ -56,14 +56,20 @@ class CommittedFolder:
             yield stream
             written.files[place] = (name, stream.tell())
 
-    def commit(self, messages: list[WrittenFiles | None]) -> None:
-        """Make the files of all tasks visible at once."""
+    def commit(self, messages: list[WrittenFiles | None], name: str | None = None) -> None:
+        """Make the files of all tasks visible at once.
+
+        If a commit of the same ``name`` stands already, it stays and the new files go.
+        """
         files = [file for message in messages if message for file in message.files]
         self.system.create_dir(f"{self.path}/{COMMITS}", recursive=True)
-        name = f"{self.path}/{COMMITS}/{uuid.uuid4().hex}"
-        with self.system.open_output_stream(f"{name}.tmp") as stream:
+        target = f"{self.path}/{COMMITS}/{name or uuid.uuid4().hex}.json"
+        if self.system.get_file_info(target).type == fs.FileType.File:
+            return self.discard(messages)
+        staged = f"{self.path}/{COMMITS}/{uuid.uuid4().hex}.tmp"
+        with self.system.open_output_stream(staged) as stream:
             stream.write(json.dumps(files).encode())
-        self.system.move(f"{name}.tmp", f"{name}.json")
+        self.system.move(staged, target)
 
     def discard(self, messages: list[WrittenFiles | None]) -> None:
         """Remove the files of attempts that do not count."""

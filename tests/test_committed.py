@@ -1,9 +1,11 @@
 """Files become visible together, and those of failed attempts never."""
 
+import pyarrow as pa
 import pytest
 
 from eventide.session import work_dir
 from eventide.sinks.committed import CommittedFolder
+from eventide.sinks.exactly_once import ExactlyOnceWriter, append_once, committed_rows
 
 
 def test_only_committed_files_are_listed(spark):
@@ -27,3 +29,33 @@ def test_a_failed_attempt_removes_its_files(spark):
         stream.write(b"half")
         raise ValueError("made up")
     assert folder.system.get_file_info(f"{path}/{written.files[0][0]}").type.name == "NotFound"
+
+
+def test_repeated_tasks_and_batches_leave_no_row_twice(spark):
+    folder = work_dir(spark, "exactly-once")
+    rows = spark.range(1000).repartition(4)
+
+    def fail_once(batches):
+        """Stops each task after its first rows, the first time it runs."""
+        from pyspark import TaskContext
+
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made up: the task fails after its rows were handed on")
+
+    append_once(rows, folder, batch=0)
+    append_once(rows, folder, batch=0)  # the batch is repeated after a restart
+    append_once(rows, folder, batch=1)
+    with pytest.raises(Exception):  # local sessions do not repeat tasks: the write fails as a whole
+        append_once(rows.mapInArrow(fail_once, "id long"), folder, batch=2)
+    found = committed_rows(spark, folder, "id long")
+    assert sorted(r.id for r in found.collect()) == sorted(list(range(1000)) * 2)
+
+    # Two attempts of one task: only the one that Spark reports counts.
+    writer = ExactlyOnceWriter(folder, "3")
+    batch = pa.record_batch({"id": pa.array([5000], pa.int64())})
+    first, second = writer.write(iter([batch])), writer.write(iter([batch]))
+    writer.commit([second])
+    assert first.files and committed_rows(spark, folder, "id long").where("id = 5000").count() == 1
+    assert committed_rows(spark, work_dir(spark, "exactly-once"), "id long").count() == 0
