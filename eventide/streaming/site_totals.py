@@ -12,6 +12,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from eventide.operators.scan import Agg, running
 from eventide.session import work_dir
+from eventide.sinks.exactly_once import append_once, committed_rows
 from eventide.sources.replay import replay
 from eventide.sources.tables import read_table
 from eventide.streaming.keyed import process_keyed
@@ -37,44 +38,42 @@ class FirstViews(StatefulProcessor):
 
 
 class SiteTotals:
-    """Writes the totals after every view, one folder per micro-batch.
+    """Writes the totals after every view as micro-batches arrive.
 
-    A micro-batch starts from the totals at the end of the one before, two numbers. If it is
-    repeated after a failure, it replaces its own folder.
+    A micro-batch starts from the totals at the end of the one before, two numbers. One that
+    is repeated after a failure changes nothing.
     """
 
-    schema = "seq long, user_id long, views_so_far long, visitors_so_far long"
+    TOTALS = "seq long, user_id long, views_so_far long, visitors_so_far long"
+    ENDS = "batch long, views long, visitors long"
 
-    def __init__(self, spark: SparkSession):
-        self.spark, self.folder = spark, work_dir(spark, "site-totals")
-
-    def _path(self, kind: str, batch_id: int) -> str:
-        return os.path.join(self.folder, kind, f"batch={batch_id}")
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self.totals, self.ends = os.path.join(folder, "totals"), os.path.join(folder, "ends")
 
     def add(self, views: DataFrame, batch_id: int) -> None:
         """Count the views of one micro-batch, which :class:`FirstViews` has marked."""
-        before = (0, 0)
-        if batch_id:
-            before = self.spark.read.parquet(self._path("ends", batch_id - 1)).first()
-        # Of copies of a user's first view, the marked one comes first.
-        counted = running(views.withColumn("new", 1 - F.col("again")), [], ["seq", "again"],
-                          [Agg("views_so_far", "count"), Agg("visitors_so_far", "sum", "new")])
-        counted.select("seq", "user_id", (F.col("views_so_far") + before[0]).alias("views_so_far"),
-                       (F.col("visitors_so_far") + before[1]).alias("visitors_so_far")
-                       ).write.mode("overwrite").parquet(self._path("totals", batch_id))
-        ends = self.spark.read.schema(self.schema).parquet(self._path("totals", batch_id)).agg(
-            F.coalesce(F.max("views_so_far"), F.lit(before[0])), F.coalesce(F.max("visitors_so_far"), F.lit(before[1])))
-        ends.toDF("views", "visitors").write.mode("overwrite").parquet(self._path("ends", batch_id))
+        ends = committed_rows(self.spark, self.ends, self.ENDS).where(F.col("batch") < batch_id)
+        seen, came = ends.agg(F.coalesce(F.max("views"), F.lit(0)), F.coalesce(F.max("visitors"), F.lit(0))).first()
+        views = views.withColumn("new", 1 - F.col("again")).persist()
+        try:
+            # Of copies of a user's first view, the marked one comes first.
+            counted = running(views, [], ["seq", "again"], [Agg("views", "count"), Agg("visitors", "sum", "new")])
+            append_once(counted.select("seq", "user_id", (F.col("views") + seen).alias("views_so_far"),
+                                       (F.col("visitors") + came).alias("visitors_so_far")), self.totals, batch_id)
+            append_once(views.agg(F.lit(batch_id).cast("long").alias("batch"), (F.count(F.lit(1)) + seen).alias("views"),
+                                  (F.coalesce(F.sum("new"), F.lit(0)) + came).alias("visitors")), self.ends, batch_id)
+        finally:
+            views.unpersist()
 
     def run(self, clicks: DataFrame) -> DataFrame:
         """Process all clicks that are available; the totals after every page view."""
         views = clicks.where("behavior = 'pv'").select("seq", "user_id")
         marked = process_keyed(views, ["user_id"], FirstViews(), "seq long, user_id long, again int")
         run_available(marked.writeStream.foreachBatch(self.add), os.path.join(self.folder, "checkpoint"))
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(
-            os.path.join(self.folder, "totals"))
+        return committed_rows(self.spark, self.totals, self.TOTALS)
 
 
 def site_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every page view in order of arrival, the views and distinct visitors so far."""
-    return SiteTotals(spark).run(replay(read_table(spark, data_dir, "user_behavior"), "seq"))
+    return SiteTotals(spark, work_dir(spark, "site-totals")).run(replay(read_table(spark, data_dir, "user_behavior"), "seq"))
