@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import read, written
-from eventide.llm.vector_blocks import BLOCK, best, blocks, matrix, meetings, products, same_width, usable
+from eventide.llm.vector_blocks import BLOCK, LONG, best, blocks, matrix, meetings, products, same_width, usable
 
 ANCHORS = 512  # anchors in a block
 
@@ -71,7 +71,8 @@ class TreeBounds:
                 reach = self.edge[anchor] * self.norms
                 for side, bounds in ((-1, self.low), (1, self.high)):
                     # The last terms cover what doubles round.
-                    bounds[anchor] = bounds[above] + side * (reach * (1 + 1e-9) + np.abs(bounds[above]) * 1e-12 + 1)
+                    bound = bounds[above] + side * (reach * (1 + 1e-9) + np.abs(bounds[above]) * 1e-12 + 1)
+                    bounds[anchor] = np.clip(bound, -LONG, LONG)  # as scores are
         return self.low[anchor], self.high[anchor]
 
     def score(self, anchor: int, rows: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import count_table, read, written
-from eventide.llm.text_arrays import Words, per_text_sum, row_batch, small_batches, text_bytes
+from eventide.llm.text_arrays import Words, row_batch, small_batches, text_bytes
 
 BUCKETS = 1 << 16
 TARGET_ROWS = 20_000  # at most so many labelled documents model the target text
@@ -30,18 +30,21 @@ CELLS = pa.schema([("cell", pa.int32()), ("n", pa.int64())])
 
 
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed features of all texts, and where each text's features begin."""
-    words = Words(texts)
+    """Hashed features of all texts, and where each text's features begin.
+
+    A byte and the two after it make a feature; behind the end of a text stand zeros.
+    """
+    words, first = Words(texts), text_bytes(texts)[1]
     data = words.data.astype(np.uint32)
-    n = len(data)
-    grams = np.zeros(n, np.uint32)
-    if n > 2:
-        grams[:-2] = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(2654435761) >> 16
+    second, third = np.append(data, [0, 0])[1:-1].astype(np.uint32), np.append(data, [0, 0])[2:].astype(np.uint32)
+    last = first[1:] - 1
+    second[last[last >= 0]] = third[last[last >= 0]] = third[last[last >= 1] - 1] = 0
+    grams = (data << 16 | second << 8 | third) * np.uint32(2654435761) >> 16
     # The word that repeats its predecessor marks its first byte with a bucket of its own.
     again = np.flatnonzero((words.hashes[1:] == words.hashes[:-1])
                            & (words.text_of[1:] == words.text_of[:-1])) + 1
     grams[words.starts[again]] = 1
-    return grams.astype(np.int64), text_bytes(texts)[1]
+    return grams.astype(np.int64), first
 
 
 def log_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray:
@@ -111,7 +114,11 @@ def select_documents(documents: DataFrame, labels: DataFrame, keep: int | None =
         parts = [np.zeros(0)]
         for batch in small_batches([pa.RecordBatch.from_arrays([texts], ["text"])]):
             grams, first = ngrams(batch.column("text"))
-            parts.append(PASSAGE * per_text_sum(ratios[grams], first) / np.maximum(np.diff(first), 1))
+            sizes = np.diff(first)
+            sums = np.zeros(len(sizes))
+            if len(grams):  # each text on its own, so that its weight has nothing of its neighbours
+                sums[sizes > 0] = np.add.reduceat(ratios[grams].astype(np.float64), first[:-1][sizes > 0])
+            parts.append(PASSAGE * sums / np.maximum(sizes, 1))
         return pa.array(np.concatenate(parts))
 
     uniform = (F.abs(F.xxhash64("doc_id", F.lit(seed)) % (1 << 52)) + 0.5) / float(1 << 52)

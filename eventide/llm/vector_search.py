@@ -18,17 +18,19 @@ from pyspark.sql import functions as F
 
 from eventide.llm.tables import read
 from eventide.llm.text_arrays import row_batch
+from eventide.llm.vector_blocks import BLOCK, LONG, blocks, matrix, meetings, products, same_width, usable
 
 CELL = 4
-BLOCK = 4096
-BLOCKS = pa.schema([("ids", pa.binary()), ("vectors", pa.binary())])
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
-def nearest(query: np.ndarray, own: int, approximate: np.ndarray, ids: np.ndarray,
-            vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best vectors, given approximate scores of all."""
-    slack = (CELL - 1) / 2 * np.abs(query).sum() + 0.5
+def nearest(query: np.ndarray, own: int, approximate: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
+            rounded: np.ndarray | float = 0.5) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the ``k`` best vectors, given approximate scores of all.
+
+    ``rounded`` bounds what the approximate scores lost to rounding, for all or for each.
+    """
+    slack = (CELL - 1) / 2 * np.abs(query).sum() + rounded + np.zeros(len(ids))
     best_ids, best = np.zeros(0, np.int64), np.zeros(0, np.int64)
     unread, size = np.arange(len(ids)), 8 * k
     while len(unread):
@@ -37,57 +39,44 @@ def nearest(query: np.ndarray, own: int, approximate: np.ndarray, ids: np.ndarra
         batch, unread = unread[order[:size]], unread[order[size:]]
         batch = batch[ids[batch] != own]
         best_ids = np.concatenate([best_ids, ids[batch]])
-        best = np.concatenate([best, vectors[batch].astype(np.int64) @ query])
+        best = np.concatenate([best, products(vectors[batch].astype(np.float64), query.astype(np.float64))])
         keep = np.lexsort((best_ids, -best))[:k]
         best_ids, best = best_ids[keep], best[keep]
         if len(best) >= k:  # only bounds that reach the k-th score are worth a read
-            unread = unread[approximate[unread] + slack >= best[k - 1]]
+            unread = unread[approximate[unread] + slack[unread] >= best[k - 1]]
         size *= 4
     return best_ids, best
 
 
-def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    def pack(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, rows):
-                part = batch.slice(at, rows)
-                flat = part.column("vector").flatten().to_numpy(zero_copy_only=False)
-                yield row_batch(BLOCKS, ids=[part.column("vec_id").to_numpy(zero_copy_only=False).astype("<i8").tobytes()],
-                                vectors=[flat.astype("<i4").tobytes()])
-
-    return vectors.mapInArrow(pack, "ids binary, vectors binary")
-
-
-def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: float = 1) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` best vectors for each query.
 
-    Both inputs have ``vec_id`` and ``vector`` (array of int, one length). A query does
-    not meet rows of its own ``vec_id``; ties go to the smaller ``vec_id``. Null ids and
-    vectors that are null, empty or hold a null take no part. Repeated rows count once.
+    Both inputs have ``vec_id`` and ``vector`` (array of numbers). Scores are inner products of
+    ``floor(scale * x)``; those outside the range of a long become its nearest end. A query
+    does not meet rows of its own ``vec_id``; ties go to the smaller ``vec_id``. Null ids and
+    vectors that are null, empty or hold a null or a component that is not finite take no
+    part. Repeated rows count once. Without vectors or queries the result is empty.
     """
-    usable = "vec_id is not null and size(vector) > 0 and not exists(vector, x -> x is null)"
-    vectors, queries = (x.where(usable).select("vec_id", "vector").distinct() for x in (vectors, queries))
-    slots = 64  # vector blocks are dealt to slots; each query block is sent to every slot
-    right = _blocks(vectors, BLOCK).withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)))
-    left = (_blocks(queries, BLOCK // 4).toDF("query_ids", "queries")
-            .withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long")))))
-
-    def search(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                get = lambda name, kind: np.frombuffer(batch.column(name)[row].as_py(), kind)
-                query_ids, ids = get("query_ids", "<i8"), get("ids", "<i8")
-                wanted = get("queries", "<i4").reshape(len(query_ids), -1)
-                exact = get("vectors", "<i4").reshape(len(ids), -1)
-                cells = ((exact // CELL) * CELL + (CELL - 1) / 2).astype(np.float32)
-                scores = wanted.astype(np.float32) @ cells.T
-                found = [nearest(q.astype(np.int64), own, s, ids, exact, k)
-                         for q, own, s in zip(wanted, query_ids, scores)]
-                yield row_batch(FOUND, query_id=np.repeat(query_ids, [len(i) for i, _ in found]),
-                                vec_id=np.concatenate([i for i, _ in found]), score=np.concatenate([s for _, s in found]))
-
-    found = left.join(right, "slot").select("query_ids", "queries", "ids", "vectors").mapInArrow(
-        search, "query_id long, vec_id long, score long")
+    kept = F.col("vec_id").isNotNull() & (F.size("vector") > 0) & usable("vector")
+    vectors, queries = (x.select("vec_id", F.col("vector").cast("array<double>")).where(kept).distinct()
+                        for x in (vectors, queries))
+
+    def describe(batch: pa.RecordBatch) -> dict:
+        return {"ids": batch.column("vec_id").to_numpy(zero_copy_only=False), "vectors": matrix(batch.column("vector"), scale)}
+
+    def search(asked: dict, block: dict):
+        wanted, exact = same_width(asked["vectors"], block["vectors"])
+        ids, query_ids = block["ids"], asked["ids"]
+        with np.errstate(over="ignore", invalid="ignore"):
+            scores = wanted @ (np.floor(exact / CELL) * CELL + (CELL - 1) / 2).T
+            rounded = 0.5 + 1e-12 * np.outer(np.linalg.norm(wanted, axis=1), np.linalg.norm(exact, axis=1) + CELL)
+        scores = np.clip(scores, -LONG, LONG)
+        found = [nearest(q, own, s, ids, exact, k, r) for q, own, s, r in zip(wanted, query_ids, scores, rounded)]
+        yield row_batch(FOUND, query_id=np.repeat(query_ids, [len(i) for i, _ in found]),
+                        vec_id=np.concatenate([i for i, _ in found]), score=np.concatenate([s for _, s in found]))
+
+    found = meetings(blocks(queries, BLOCK // 4, describe), blocks(vectors, BLOCK, describe), vectors.count(),
+                     search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
@@ -95,7 +84,5 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataF
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, on components in 64ths."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = read(spark, data_dir, "embeddings").where(finite).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("int")).alias("vector"))
-    return search_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return search_vectors(vectors, vectors.where("vec_id % 20 = 0"), scale=64)

@@ -4,9 +4,12 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from eventide.llm.hard_negatives import mine_hard_negatives, spanning_tree
+from eventide.llm.quality import ngrams
 from eventide.llm.vector_blocks import products
+from eventide.llm.vector_search import search_vectors
 
 VECTORS = "vec_id long, label int, vector array<double>, row int, ids string"
 
@@ -66,3 +69,23 @@ def test_tree_has_parents_first_and_least_length():
 def test_products_are_exact_beyond_doubles():
     rows = np.array([[2.0**40, 1.0], [3.0, 5.0], [2.0**62, 2.0**62]])
     assert products(rows, np.array([2.0**20, 1.0])).tolist() == [2**60 + 1, 3 * 2**20 + 5, 2**63 - 1]
+
+
+def test_search_takes_large_components_and_empty_tables(spark):
+    rows = [(i, [float(i), 5e7 - i, 1.0]) for i in range(40)] + [(50, [3e15, -3e15]), (51, [float("inf")]), (52, [None]), (53, [])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    kept = {i: [int(64 * x) for x in v] for i, v in rows[:41]}
+    want = []
+    for query in kept:
+        scores = sorted((-max(-2**63 + 1, min(2**63 - 1, sum(a * b for a, b in zip(kept[query], v)))), i) for i, v in kept.items() if i != query)
+        want += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)]
+    assert sorted(map(tuple, search_vectors(vectors, vectors, 5, scale=64).collect())) == sorted(want)
+    assert search_vectors(vectors.limit(0), vectors).count() == search_vectors(vectors, vectors.limit(0)).count() == 0
+
+
+def test_weight_of_a_text_has_nothing_of_its_neighbours():
+    texts = ["t", "", "ab", "good text", "x"]
+    alone = {text: ngrams(pa.array([text]))[0].tolist() for text in texts}
+    for order in (texts, texts[::-1]):
+        grams, first = ngrams(pa.array(order))
+        assert [grams[a:b].tolist() for a, b in zip(first, first[1:])] == [alone[text] for text in order]
