@@ -20,7 +20,7 @@ import pyarrow as pa
 SPACES = (0x20, *range(0x09, 0x0E))
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 2**64)
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -40,18 +40,22 @@ def _byte_values(lower: bool) -> np.ndarray:
     return mix(codes + np.uint64(0x51ED270B))
 
 
-@lru_cache(maxsize=2)
-def _power_tables(bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     def powers(base: int) -> np.ndarray:
-        steps = np.full(1 << bits, base, dtype=np.uint64)
+        steps = np.full(size, base, dtype=np.uint64)
         steps[0] = 1
         return np.multiply.accumulate(steps)
 
     return powers(_BASE), powers(_INVERSE)
 
 
+_kept_tables = lru_cache(maxsize=1)(_power_tables)
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _power_tables(max(21, int(n).bit_length()))
+    """At least ``n`` powers; only a table for usual batches is kept, not one for a huge text."""
+    usual = CHUNK_BYTES + 2
+    return _kept_tables(usual) if n <= usual else _power_tables(n)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -283,6 +283,47 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict_languages(docs, docs.limit(0), path).collect()} == {"und"}
 
 
+def test_word_likelihood_sums_every_segmentation():
+    pieces = language.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = np.random.default_rng(5)
+    table = rng.random((len(pieces.keys) + 2, 2)) / len(pieces.keys)
+    table[pieces.unknown], table[pieces.none] = language.UNKNOWN, 0
+
+    def parts(word):  # every piece of a word: where it begins and ends, and its number
+        for a in range(len(word)):
+            for b in range(a + 1, min(len(word), a + pieces.longest) + 1):
+                codes, _ = language._codes([word[a:b]])
+                *_, key = language._keys(codes, b - a)
+                yield a, b, int(pieces.numbers(key, pieces.unknown if b == a + 1 else pieces.none)[0])
+
+    def cuts(word, at=0):  # every segmentation, as its piece numbers
+        if at == len(word):
+            yield ()
+        for a, b, piece in parts(word):
+            if a == at and piece != pieces.none:
+                yield from ((piece, *rest) for rest in cuts(word, b))
+
+    short = ["the", "House", "\u0416x", "a"]
+    long = ["transportation" * 8, "\u4e16\u754c" * 500]
+    logs = language.Lattice(pieces, long + short).likelihoods(table)
+    weight, uses = np.ones((len(short), 2)), np.zeros_like(table)
+    for word, found in zip(short, logs[len(long):]):
+        ways = list(cuts("\u2581" + word.lower()))
+        chances = np.array([np.prod(table[list(way)], axis=0) for way in ways])
+        assert np.allclose(found, np.log(chances.sum(0)))
+        for way, share in zip(ways, chances / chances.sum(0)):
+            np.add.at(uses, list(way), share)
+    assert np.allclose(language.Lattice(pieces, short).expected(table, weight), uses)
+    for word, found in zip(long, logs):  # the plain forward sum, in logarithms
+        word = "\u2581" + word
+        sums = np.full((len(word) + 1, 2), -np.inf)
+        sums[0] = 0
+        for a, b, piece in sorted(parts(word)):
+            if piece != pieces.none:
+                sums[b] = np.logaddexp(sums[b], sums[a] + np.log(table[piece]))
+        assert np.allclose(found, sums[-1])
+
+
 def test_benchmark_text_is_found_exactly(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     benchmark = spark.createDataFrame([(1, item), (2, "Short item"), (3, None), (4, "")], "item_id long, text string")
