@@ -424,21 +424,20 @@ def sensor_no_drop_alerts(spark: SparkSession, data_dir: str,
     return write_outputs("no-drop", readings=forwarded, alerts=alerts)["alerts"]
 
 
-def sensor_control_labels(spark: SparkSession, data_dir: str,
-                          width: int | None = None) -> DataFrame:
-    """Label each reading with the control setting in force when it arrived.
+def control_labels(df: DataFrame, settings: DataFrame, width: int | None = None) -> DataFrame:
+    """Label readings with the setting (``ts, value``) in force when they arrived.
 
     An as-of join done as one ordered scan: control rows and readings are
     merged on time, and every reading takes the greatest (time, value) of the
     control rows at or before its arrival. The segmented scan keeps this
     distributed however many readings or control rows there are.
     """
-    ctl = read_table(spark, data_dir, "control_values").select(
+    ctl = settings.select(
         F.unix_micros("ts").alias("_t"), F.lit(None).cast("long").alias("seq"),
         F.lit(None).cast("string").alias("id"),
         F.struct(F.unix_micros("ts").alias("t"), F.col("value").isNotNull().alias("has"),
                  F.col("value").alias("value")).alias("_setting"))
-    rd = readings(spark, data_dir).select(
+    rd = df.select(
         F.unix_micros("arrival_ts").alias("_t"), "seq", "id",
         F.lit(None).cast("struct<t:bigint,has:boolean,value:string>").alias("_setting"))
     merged = rd.withColumn("_is_reading", F.lit(True)).unionByName(
@@ -451,6 +450,12 @@ def sensor_control_labels(spark: SparkSession, data_dir: str,
     return scanned.where("_is_reading").select("seq", "id", label.alias("label"))
 
 
+def sensor_control_labels(spark: SparkSession, data_dir: str,
+                          width: int | None = None) -> DataFrame:
+    """Label each reading with the control setting in force when it arrived."""
+    return control_labels(readings(spark, data_dir), read_table(spark, data_dir, "control_values"), width)
+
+
 # ------------------------------------------------------------ sinks
 
 def sensor_latest_hash(spark: SparkSession, data_dir: str) -> DataFrame:
