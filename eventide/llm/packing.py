@@ -109,7 +109,7 @@ class WordTokens:
     those of its words in order, signs and digits apart. Words are recognised by their 64-bit hash.
     """
 
-    def __init__(self, path: str, keep: int = 1_000_000):
+    def __init__(self, path: str, keep: int = 1 << 18):
         from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -162,6 +162,7 @@ def small_batches(batches, column: str = "text",
             end = max(row + 1, int(np.searchsorted(at, at[row] + max_bytes, "right")) - 1)
             yield batch.slice(row, end - row)
             row = end
+    pa.default_memory_pool().release_unused()  # worker processes outlive their tasks
 
 
 def row_batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
