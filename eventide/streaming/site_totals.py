@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +20,29 @@ from eventide.streaming.keyed import process_keyed
 from eventide.streaming.runner import run_available
 
 
+USER_GROUPS = 1024  # users are dealt into so many groups, each handled by one call a micro-batch
+VIEWS_PER_BATCH = 1 << 22
+
+
 class FirstViews(StatefulProcessor):
-    """Marks the first view of every user; all that is kept of a user is that they came."""
+    """Marks the first view of every user; all that is kept of a user is that they came.
+
+    One call handles a group of users. Those who are new in a micro-batch are added to the
+    group's list as one array of ids, eight bytes each.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.came = handle.getValueState("came", "seq long")
+        self.came = handle.getListState("came", "users binary")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        views = pd.concat(list(rows))[["seq", "user_id"]].sort_values("seq")
-        views["again"] = 1
-        if not self.came.exists():
-            views.iloc[0, 2] = 0
-            self.came.update((int(views["seq"].iloc[0]),))
-        yield views
+        views = pd.concat(list(rows))[["seq", "user_id"]].sort_values("seq", kind="stable")
+        came = [np.frombuffer(row[0], dtype="int64") for row in self.came.get()]
+        again = views["user_id"].duplicated().to_numpy()
+        if came:
+            again |= np.isin(views["user_id"].to_numpy(), np.concatenate(came))
+        if not again.all():
+            self.came.appendValue((views["user_id"].to_numpy(dtype="int64")[~again].tobytes(),))
+        yield views.assign(again=again.astype("int64"))
 
     def close(self) -> None:
         pass
@@ -68,12 +79,14 @@ class SiteTotals:
 
     def run(self, clicks: DataFrame) -> DataFrame:
         """Process all clicks that are available; the totals after every page view."""
-        views = clicks.where("behavior = 'pv'").select("seq", "user_id")
-        marked = process_keyed(views, ["user_id"], FirstViews(), "seq long, user_id long, again int")
+        users = F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("users")
+        views = clicks.where("behavior = 'pv'").select("seq", "user_id", users)
+        marked = process_keyed(views, ["users"], FirstViews(), "seq long, user_id long, again int")
         run_available(marked.writeStream.foreachBatch(self.add), os.path.join(self.folder, "checkpoint"))
         return committed_rows(self.spark, self.totals, self.TOTALS)
 
 
 def site_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every page view in order of arrival, the views and distinct visitors so far."""
-    return SiteTotals(spark, work_dir(spark, "site-totals")).run(replay(read_table(spark, data_dir, "user_behavior"), "seq"))
+    clicks = replay(read_table(spark, data_dir, "user_behavior"), "seq", VIEWS_PER_BATCH)
+    return SiteTotals(spark, work_dir(spark, "site-totals")).run(clicks)
