@@ -3,6 +3,7 @@
 import pandas as pd
 
 from eventide.streaming.site_totals import FirstViews
+from eventide.streaming.window_updates import WindowUpdates
 
 
 class ListInMemory:
@@ -16,7 +17,29 @@ class ListInMemory:
         self.rows.append(row)
 
 
+class ValueInMemory:
+    value = None
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def clear(self):
+        self.value = None
+
+
 class Handle:
+    def getValueState(self, name, schema):
+        return ValueInMemory()
+
+    def registerTimer(self, time_ms):
+        self.due = time_ms
+
     def getListState(self, name, schema):
         return ListInMemory()
 
@@ -29,3 +52,25 @@ def test_one_call_marks_the_first_views_of_many_users():
     assert mark([5, 6, 7], [6, 8, 8])["again"].tolist() == [1, 0, 1]
     assert mark([8], [8])["again"].tolist() == [1]
     assert len(views.came.rows) == 2  # nothing is stored when nobody is new
+
+
+class Watermark:
+    def __init__(self, seconds):
+        self.seconds = seconds
+
+    def getCurrentWatermarkInMs(self):
+        return self.seconds * 1000
+
+
+def test_one_call_gives_the_results_of_many_windows():
+    updates = WindowUpdates(5, 2)
+    updates.init(Handle())
+    rows = pd.DataFrame({"id": ["a", "b", "a"], "window_end": [15, 15, 20], "seq": [1, 2, 3], "vc": [4, None, 6], "clock": [10, 11, 12]})
+    assert list(updates.handleInputRows((0, 0), iter([rows]), None)) == []
+    assert updates.handle.due == 15_000
+    closed = pd.concat(updates.handleExpiredTimer((0, 0), Watermark(16), None))
+    assert closed[["id", "revision", "readings"]].values.tolist() == [["a", 1, 1], ["b", 1, 1]]
+    late = pd.DataFrame({"id": ["a"], "window_end": [15], "seq": [4], "vc": [3], "clock": [16]})
+    again = pd.concat(updates.handleInputRows((0, 0), iter([late]), None))
+    assert again[["id", "revision", "readings", "vc_sum"]].values.tolist() == [["a", 2, 2, 7]]
+    assert len(pd.concat(updates.handleExpiredTimer((0, 0), Watermark(30), None))) == 1 and not updates.open.exists()
