@@ -5,7 +5,7 @@ unit). Windows are epoch-aligned and half-open ``[start, start + size)``.
 
 Hopping windows are computed through *panes*: rows are first aggregated per
 key and pane of width ``gcd(size, slide)`` (one partial aggregate per pane,
-combined map-side). Pane aggregates are then shuffled by key and block of time,
+combined map-side). Pane aggregates are then shuffled by block of time and key,
 and copied to the ``size / slide`` windows that contain them only inside the task
 that adds the copies up, so no copy is shuffled.
 Only mergeable aggregates are allowed: ``count``, ``sum``, ``max``, ``min``.
@@ -58,21 +58,35 @@ def hop(df: DataFrame, keys: list[str], time_col: str, size: int, slide: int,
     lower = t - F.lit(size)
     first = lower - F.pmod(lower, F.lit(slide)) + F.lit(slide)
     ranged = panes.withColumn("_first", first).withColumn("_last", last)
-    return merge_covered(ranged, keys, "_first", "_last", slide, size, aggs, "_start")
+    tasks = tasks_for_points(df, [*map(F.col, keys), F.col(time_col) - F.pmod(F.col(time_col), F.lit(pane))], -(-size // slide))
+    return merge_covered(ranged, keys, "_first", "_last", slide, size, aggs, "_start", tasks)
 
 
 SPANS_PER_BLOCK = 16
+POINTS_PER_TASK = 1 << 19
+
+
+def tasks_for_points(df: DataFrame, cell: list[Column], copies: int) -> int:
+    """How many tasks :func:`merge_covered` needs so that each holds about 500,000 points.
+
+    Rows with equal ``cell`` values form one partial aggregate, which covers up to ``copies``
+    points. Their number is estimated in one pass over these columns, without a shuffle of rows.
+    """
+    cells = df.agg(F.approx_count_distinct(F.xxhash64(*cell))).first()[0]
+    return max(1, -(-cells * copies // POINTS_PER_TASK))
 
 
 def merge_covered(df: DataFrame, keys: list[str], first_col: str, last_col: str, step: int,
-                  span: int, aggs: list[Agg], name: str) -> DataFrame:
+                  span: int, aggs: list[Agg], name: str, tasks: int) -> DataFrame:
     """Merge partial aggregates at every point that rows cover; adds the point as ``name``.
 
     A row covers ``first, first + step, ..., last`` (multiples of ``step``, usually at
     most ``span`` long; none if ``first > last``). Points are cut into blocks of 16 spans.
-    Rows are shuffled by key and block, about one in 16 to two blocks; copies for
+    Rows are shuffled by block and key, about one in 16 to two blocks; copies for
     the single points arise and are merged within the tasks. A key's block holds a
-    bounded number of points, so a hot key is spread over tasks.
+    bounded number of points, so a hot key is spread over tasks. ``tasks`` grows with the
+    input (:func:`tasks_for_points`), so the memory of one does not. Each holds a range of
+    blocks, so that a ranking per point meets a point in few tasks.
     """
     length = step * -(-span // step) * SPANS_PER_BLOCK
     first, last, block = F.col(first_col), F.col(last_col), F.col("_block")
@@ -80,10 +94,11 @@ def merge_covered(df: DataFrame, keys: list[str], first_col: str, last_col: str,
     begin = lambda point: point - F.pmod(point, long(length))
     blocks = df.where(first <= last).withColumn(
         "_block", F.explode(F.sequence(begin(first), begin(last), long(length))))
-    points = blocks.repartition(*keys, "_block").withColumn(name, F.explode(F.sequence(
+    dealt = blocks.withColumn("_deal", F.xxhash64(*keys)).repartitionByRange(tasks, "_block", "_deal")
+    points = dealt.withColumn(name, F.explode(F.sequence(
         F.greatest(first, block), F.least(last, block + long(length - step)), long(step))))
-    return (points.groupBy(*keys, "_block", name)
-            .agg(*[_merge(a.op, F.col(a.name)).alias(a.name) for a in aggs]).drop("_block"))
+    return (points.groupBy(*keys, "_block", "_deal", name)
+            .agg(*[_merge(a.op, F.col(a.name)).alias(a.name) for a in aggs]).drop("_block", "_deal"))
 
 
 def sessions(df: DataFrame, keys: list[str], time_col: str, gap: int,

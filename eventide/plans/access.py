@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.lateness import watermark_before
 from eventide.operators.scan import Agg
-from eventide.operators.windows import merge_covered, top_n
+from eventide.operators.windows import merge_covered, tasks_for_points, top_n
 from eventide.sources.access_log import parse_access_log
 from eventide.sources.tables import read_table
 
@@ -89,7 +89,8 @@ def window_counts(counted: DataFrame) -> DataFrame:
     """
     grouped = counted.where(F.col("_lo") <= F.col("_hi")) \
         .groupBy("url", "_lo", "_hi").agg(F.count(F.lit(1)).alias("views"))
-    return merge_covered(grouped, ["url"], "_lo", "_hi", SLIDE, SIZE, [Agg("views", "count")], "_end")
+    tasks = tasks_for_points(counted, [F.col("url"), F.col("t") - F.pmod("t", F.lit(SLIDE))], SIZE // SLIDE)
+    return merge_covered(grouped, ["url"], "_lo", "_hi", SLIDE, SIZE, [Agg("views", "count")], "_end", tasks)
 
 
 def rank_windows(per_window: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventide.functions.hashing import polynomial_hash_bits
 from eventide.operators.lateness import classify_lateness
 from eventide.operators.scan import Agg, chunk_width, running
-from eventide.operators.windows import hop, top_n, tumble
+from eventide.operators.windows import hop, tasks_for_points, top_n, tumble
 from eventide.session import work_dir
 from eventide.sources.tables import SCHEMAS, read_table
 
@@ -187,21 +187,21 @@ WITH panes AS (
   GROUP BY item_id, ts - pmod(ts, 300)
 ),
 blocks AS (
-  SELECT item_id, pane, views,
+  SELECT item_id, xxhash64(item_id) AS deal, pane, views,
          explode(sequence(pane + 300 - pmod(pane + 300, 57600),
                           pane + 3600 - pmod(pane + 3600, 57600), 57600)) AS block
   FROM panes
 ),
 spread AS (
-  SELECT * FROM blocks DISTRIBUTE BY item_id, block
+  SELECT /*+ REPARTITION_BY_RANGE({tasks}, block, deal) */ * FROM blocks
 ),
 windows AS (
   SELECT item_id, window_end, sum(views) AS views
-  FROM (SELECT item_id, block, views,
+  FROM (SELECT item_id, block, deal, views,
                explode(sequence(greatest(pane + 300, block),
                                 least(pane + 3600, block + 57300), 300)) AS window_end
         FROM spread)
-  GROUP BY item_id, block, window_end
+  GROUP BY item_id, block, deal, window_end
 ),
 ranked AS (
   SELECT window_end, item_id, views,
@@ -218,12 +218,14 @@ def sql_hot_items(spark: SparkSession, data_dir: str,
                   view: str = "user_behavior_view") -> DataFrame:
     """Hot items as a SQL query over a registered view of the click stream.
 
-    The query counts 5-minute panes, distributes them by item and 16-hour block of
-    window ends, adds them up to the 12 one-hour windows that contain them without
+    The query counts 5-minute panes, distributes them by 16-hour block of window ends
+    and item over as many tasks as their number asks for, adds them up to the 12 one-hour windows that contain them without
     another shuffle, then ranks inside each window.
     """
     read_table(spark, data_dir, "user_behavior").createOrReplaceTempView(view)
-    return spark.sql(HOT_ITEMS_SPARK_SQL.format(view=view))
+    views = spark.sql(f"SELECT item_id, ts - pmod(ts, 300) AS pane FROM {view} WHERE behavior = 'pv'")
+    tasks = tasks_for_points(views, [F.col("item_id"), F.col("pane")], 12)
+    return spark.sql(HOT_ITEMS_SPARK_SQL.format(view=view, tasks=tasks))
 
 
 # ---------------------------------------------------------------- lateness
