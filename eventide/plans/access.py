@@ -5,9 +5,10 @@ Input ``access_log``: ``seq, line`` (raw server log lines, seq unique).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators import windows
 from eventide.operators.lateness import watermark_before
 from eventide.operators.scan import Agg
 from eventide.operators.windows import merge_covered, tasks_for_points, top_n
@@ -40,6 +41,12 @@ def get_requests(lines: DataFrame) -> DataFrame:
         .select("seq", "url", F.unix_seconds("ts").alias("t"))
 
 
+def first_open_end(latest: Column) -> Column:
+    """The first window end that still accepts requests once one of time ``latest`` has arrived."""
+    closed = latest - (DELAY + LATENESS)
+    return closed - F.pmod(closed, F.lit(SLIDE)) + SLIDE
+
+
 def window_ranges(gets: DataFrame, carry: int | None = None,
                   width: int | None = None) -> DataFrame:
     """Tag each request with the window ends it still counts in.
@@ -55,12 +62,9 @@ def window_ranges(gets: DataFrame, carry: int | None = None,
     marked = watermark_before(gets, "t", "seq", 0, "_max", width)
     if carry is not None:
         marked = marked.withColumn("_max", F.greatest(F.col("_max"), F.lit(carry)))
-    wm = F.col("_max") - DELAY
     pane_end = F.col("t") - F.pmod(F.col("t"), F.lit(SLIDE)) + SLIDE
-    # smallest multiple of SLIDE strictly greater than wm - LATENESS
-    floor_ok = wm - LATENESS
-    first_open = floor_ok - F.pmod(floor_ok, F.lit(SLIDE)) + SLIDE
-    lo = F.when(F.col("_max").isNull(), pane_end).otherwise(F.greatest(pane_end, first_open))
+    lo = F.when(F.col("_max").isNull(), pane_end) \
+        .otherwise(F.greatest(pane_end, first_open_end(F.col("_max"))))
     return marked.withColumn("_lo", lo).withColumn("_hi", pane_end + SIZE - SLIDE).drop("_max")
 
 
@@ -80,16 +84,21 @@ def hot_url_late_requests(spark: SparkSession, data_dir: str,
         .select("seq", "url", F.timestamp_seconds("t").alias("ts"))
 
 
-def window_counts(counted: DataFrame) -> DataFrame:
+def window_counts(counted: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Counted requests per (window end, url) as ``_end, url, views``.
 
     Requests are counted per (url, first end, last end) - for on-time rows
     that is a 5 s pane - and those counts are shuffled by url and block of time;
     copies for the (at most 120) windows arise and are added up within the tasks.
+    ``earlier`` holds counts in the form of the result, which are added.
     """
     grouped = counted.where(F.col("_lo") <= F.col("_hi")) \
         .groupBy("url", "_lo", "_hi").agg(F.count(F.lit(1)).alias("views"))
     tasks = tasks_for_points(counted, [F.col("url"), F.col("t") - F.pmod("t", F.lit(SLIDE))], SIZE // SLIDE)
+    if earlier is not None:
+        tasks += earlier.count() // windows.POINTS_PER_TASK
+        grouped = grouped.unionByName(earlier.select(
+            "url", F.col("_end").alias("_lo"), F.col("_end").alias("_hi"), "views"))
     return merge_covered(grouped, ["url"], "_lo", "_hi", SLIDE, SIZE, [Agg("views", "count")], "_end", tasks)
 
 

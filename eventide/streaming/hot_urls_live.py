@@ -6,13 +6,17 @@ Each micro-batch of raw log lines (in arrival order) is processed in
 1. GET requests are tagged with the window ends they still count in, using
    the largest event time of all earlier requests (this batch's earlier rows
    plus the maximum carried from previous batches).
-2. Their counts per (window end, url) are added to the open-window counts.
+2. They are counted per (window end, url) together with the open-window counts
+   of earlier batches.
 3. Every window the batch touched is re-ranked and its top 5 written as this
    batch's ranking delta; reading the rankings takes, per window and rank,
    the row of the latest batch, so later rankings replace earlier ones while
    each batch writes only what it touched.
 4. Windows whose end plus 61 s lies at or below the new maximum can never
-   change again; their counts are released from the state.
+   change again; only the counts of the others are kept in the state.
+
+The counts of all windows of a batch can outnumber its requests a hundred times. They are
+ranked in the tasks that add them up and are neither stored nor shuffled.
 
 Rows too late for every window go to a side table. Every output of a batch
 goes to a new folder named by batch id and attempt; only complete folders
@@ -30,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.plans.access import LATENESS, DELAY, get_requests, rank_windows, \
+from eventide.plans.access import SLIDE, first_open_end, get_requests, rank_windows, \
     window_counts, window_ranges
 from eventide.session import work_dir
 from eventide.sinks.store import latest_per_key, list_names, path_exists
@@ -82,20 +86,20 @@ class LiveRanking:
             batch_max = tagged.agg(F.max("t")).first()[0]
             new_max = max(v for v in (carry, batch_max) if v is not None) \
                 if (carry is not None or batch_max is not None) else None
-            fresh = window_counts(tagged)
-            merged = (counts.unionByName(fresh).groupBy("_end", "url")
-                      .agg(F.sum("views").alias("views"))).persist()
-            touched = fresh.select("_end").distinct()
-            ranked = rank_windows(merged.join(touched, "_end", "left_semi"))
+            touched = tagged.where(F.col("_lo") <= F.col("_hi")).select("_lo", "_hi").distinct() \
+                .select(F.explode(F.sequence("_lo", "_hi", F.lit(SLIDE).cast("long"))).alias("_end")) \
+                .distinct().select(F.timestamp_seconds("_end").alias("window_end"))
+            ranked = rank_windows(window_counts(tagged, counts)).join(touched, "window_end", "left_semi")
             ranked.withColumn("_batch", F.lit(batch_id).cast("long")) \
                 .write.parquet(self._attempt("rankings", batch_id))
-            keep = merged if new_max is None else merged.where(
-                F.col("_end") + (DELAY + LATENESS) > F.lit(new_max))
+            first_open = first_open_end(F.lit(new_max).cast("long"))
+            keep = window_counts(
+                tagged.withColumn("_lo", F.greatest("_lo", first_open)).where(F.col("_lo") <= F.col("_hi")),
+                counts.where(F.col("_end") >= first_open))
             path = self._attempt("state", batch_id)
             meta = self.spark.createDataFrame([(new_max,)], "max_t bigint")
             meta.write.parquet(os.path.join(path, "meta"))
             keep.write.parquet(os.path.join(path, "counts"))
-            merged.unpersist()
             tagged.unpersist()
         finally:
             batch.unpersist()

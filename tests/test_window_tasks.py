@@ -1,9 +1,12 @@
 """Window counts are dealt over more tasks as their number grows. All rows are made up."""
 
+import tempfile
+
 import pytest
 
 from eventide.operators import windows
 from eventide.plans import access, ads, traffic
+from eventide.streaming.hot_urls_live import LiveRanking
 from tables import write_tables
 
 
@@ -45,3 +48,21 @@ def test_hot_urls_use_more_tasks_for_more_urls(spark, small_tasks):
         counted = spark.createDataFrame(rows, "url string, t long, _lo long, _hi long, seq long")
         assert access.rank_urls(counted).where("url = '/00' and rank = 1").count() == 120
     assert small_tasks[1] > 4 * small_tasks[0]
+
+
+def test_live_hot_urls_use_more_tasks_for_more_open_counts(spark, small_tasks, monkeypatch):
+    tasks, real = [], access.merge_covered
+    monkeypatch.setattr(access, "merge_covered", lambda *given: tasks.append(given[-1]) or real(*given))
+    state = LiveRanking(spark, tempfile.mkdtemp(prefix="eventide-live-"))
+    line = "10.0.0.1 - - 04/03/2024:00:{}:00 +0000 GET /{:02}"
+    batches = [[(i, line.format("20", i)) for i in range(10)], [(40, line.format("25", 7))],
+               [(41, line.format("59", 3)), (42, line.format("21", 5))]]
+    for number, rows in enumerate(batches):
+        tasks.clear()
+        state.process(spark.createDataFrame(rows, "seq long, line string"), number)
+        if number == 1:  # one request, but 10 urls in each of the windows that are still open
+            assert min(tasks) >= 20
+    best = {r.window_end.strftime("%H:%M:%S"): (r.url, r.views) for r in state.result().where("rank = 1").collect()}
+    assert best["00:25:00"] == ("/00", 1) and best["00:26:00"] == ("/07", 2) and best["00:31:00"] == ("/07", 1)
+    kept, latest = state._previous(3)
+    assert {r.url for r in kept.collect()} == {"/03"} and kept.count() == 120 and latest % 3600 == 59 * 60
