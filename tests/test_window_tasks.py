@@ -60,8 +60,8 @@ def test_live_hot_urls_use_more_tasks_for_more_open_counts(spark, small_tasks, m
     for number, rows in enumerate(batches):
         tasks.clear()
         state.process(spark.createDataFrame(rows, "seq long, line string"), number)
-        if number == 1:  # one request, but 10 urls in each of the windows that are still open
-            assert min(tasks) >= 20
+        if number == 1:  # one request has 120 counts; 1,200 earlier ones are ranked too, 730 of them stay open
+            assert tasks == [27, 17]
     best = {r.window_end.strftime("%H:%M:%S"): (r.url, r.views) for r in state.result().where("rank = 1").collect()}
     assert best["00:25:00"] == ("/00", 1) and best["00:26:00"] == ("/07", 2) and best["00:31:00"] == ("/07", 1)
     kept, latest = state._previous(3)
