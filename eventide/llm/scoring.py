@@ -11,13 +11,13 @@ met less than ``LEAST`` times give too few examples to learn from. They share on
 whose probability is divided among them evenly.
 
 Every word of every document is a training example. Each task trains a copy of
-the network on its documents, and Spark combines the changes row by row.
+the network on its documents, and Spark combines the changes row by row. A task
+changes most rows of the network however few documents it has, so the number of
+tasks follows the ratio of words to rows, not the number of files.
 """
 
 from __future__ import annotations
 
-from copy import copy
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,7 +33,10 @@ WIDTH = 16  # length of a row; the last value of an output row is its bias
 STEP_WORDS = 1 << 16  # examples per training step
 SCORE_WORDS = 1 << 14  # words scored at once
 RATE, FULL = 0.1, 20  # in one step, up to FULL examples of a row add up; more are averaged
+ROW_WORDS = 16  # beyond one task a core, each task learns from at least so many words for each word of the vocabulary
 EXAMPLES = 2_000_000  # a corpus with fewer words is gone through several times
+ROTATIONS = np.concatenate([np.roll(np.eye(WIDTH, dtype=np.float32), i * WIDTH // len(SIDES), 1)
+                            for i in range(len(SIDES))])  # four rows side by side times this: their sum, each rotated
 FINE = 1 << 11  # changes are whole multiples of 1 / FINE: four fit a long, and their sum depends on no order
 COUNTS = pa.schema([("word", pa.int64()), ("n", pa.int64())])
 CHANGES = pa.schema([("row", pa.int32()), ("n", pa.int32()), *((f"packed{i}", pa.int64()) for i in range(WIDTH // 4))])
@@ -110,16 +113,24 @@ class Vocabulary:
         return np.stack([padded[at + side] for side in SIDES])
 
     def turns(self, ids: np.ndarray):
-        """Level by level: which words are still on their way, their node, and whether they turn right."""
-        at, node = np.arange(len(ids)), np.full(len(ids), self.below[0, 0])
-        while True:
-            on = node > 0
-            at, node = at[on], node[on]
-            if not len(at):
-                return
-            right = ids[at] >= node
-            yield at, node, right
-            node = self.below[right.view(np.int8), node]
+        """Level by level, for the words from number ``start`` on: their node, and whether they turn right.
+
+        Words that have arrived stay at node 0. Rare words have longer ways, so in the order
+        of ``ids`` nearly all that have arrived stand before ``start``.
+        """
+        start, node, below = 0, np.full(len(ids), self.below[0, 0]), self.below.ravel()
+        while node.any():
+            arrived = int((node > 0).argmax())
+            start, node = start + arrived, node[arrived:]
+            right = ids[start:] >= node
+            yield start, node, right
+            node = below.take(node + right * np.int32(self.size))
+
+
+def in_order(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of ``ids`` by rising id, and the ids in that order."""
+    both = np.sort(ids.astype(np.int64) << 32 | np.arange(len(ids)))  # several times as fast as argsort
+    return both & 0xFFFFFFFF, (both >> 32).astype(np.int32)
 
 
 class WindowNetwork:
@@ -134,65 +145,76 @@ class WindowNetwork:
         size = vocabulary.size
         self.rows = np.zeros((2 * size + 1, WIDTH), np.float32)  # nodes, then words and the edge
         self.rows[:size, -1] = vocabulary.bias
-        self.rows[size:] = np.random.default_rng(seed).normal(0, 0.3, (size + 1, WIDTH))
+        random = np.random.default_rng(seed)
+        for at in range(size, len(self.rows), 1 << 16):
+            part = self.rows[at:at + (1 << 16)]
+            part[:] = random.normal(0, 0.3, part.shape)
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
-        total = np.zeros((around.shape[1], WIDTH), np.float32)
-        for i, ids in enumerate(around):
-            total += np.roll(self.rows[self.vocabulary.size + ids], i * WIDTH // len(SIDES), 1)
-        total = np.tanh(total)
+        rows = self.rows.take(self.vocabulary.size + around.T, 0)
+        total = np.tanh(rows.reshape(-1, len(SIDES) * WIDTH) @ ROTATIONS)
         total[:, -1] = 1
         return total
 
     def log_probabilities(self, ids: np.ndarray, around: np.ndarray) -> np.ndarray:
         hidden = self.hidden(around)
         logs = np.where(ids == self.vocabulary.rare, self.vocabulary.rare_share, 0.0)
-        for at, node, right in self.vocabulary.turns(ids):
-            score = np.einsum("ij,ij->i", hidden.take(at, 0), self.rows.take(node, 0))
-            logs[at] -= np.maximum(np.where(right, -score, score), 0) + np.log1p(np.exp(-np.abs(score)))
+        for start, node, right in self.vocabulary.turns(ids):
+            score = np.einsum("ij,ij->i", hidden[start:], self.rows.take(node, 0))
+            turn = np.maximum(np.where(right, -score, score), 0) + np.log1p(np.exp(-np.abs(score)))
+            logs[start:] -= turn * (node > 0)
         return logs
 
     def learn(self, ids: np.ndarray, around: np.ndarray, uses: np.ndarray) -> None:
         """One step on some words; ``uses`` counts the examples of every row."""
-        order = np.argsort(ids)  # words below one node now stand together
-        ids, around = ids[order], around[:, order]
+        order, ids = in_order(ids)  # words below one node now stand together
+        around = around[:, order]
         hidden = self.hidden(around)
         back = np.zeros_like(hidden)
-        for at, node, right in self.vocabulary.turns(ids):
-            here, out = hidden.take(at, 0), self.rows.take(node, 0)
-            wrong = (right - 1 / (1 + np.exp(-np.einsum("ij,ij->i", here, out))))[:, None].astype(np.float32)
+        for start, node, right in self.vocabulary.turns(ids):
+            here, out = hidden[start:], self.rows.take(node, 0)
+            wrong = right - 1 / (1 + np.exp(-np.einsum("ij,ij->i", here, out)))
+            wrong = (wrong * (node > 0)).astype(np.float32)[:, None]
             out *= wrong
-            here *= wrong
-            if len(at) == len(ids):
-                back += out
-            else:
-                back[at] += out
-            self._move(node, here, uses)
+            back[start:] += out
+            self._move(node, np.multiply(here, wrong, out=out), uses)
         back *= 1 - hidden**2
-        rows = self.vocabulary.size + around.ravel()
-        steps = np.concatenate([np.roll(back, -(i * WIDTH // len(SIDES)), 1) for i in range(len(SIDES))])
-        order = np.argsort(rows)
-        self._move(rows[order], steps.take(order, 0), uses)
+        steps = (back @ ROTATIONS.T).reshape(-1, WIDTH)
+        order, rows = in_order(self.vocabulary.size + around.T.ravel())
+        self._move(rows, steps.take(order, 0), uses)
 
     def _move(self, rows: np.ndarray, steps: np.ndarray, uses: np.ndarray) -> None:
         """Add to each row its steps; equal rows stand together."""
         first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
         n, rows = np.diff(np.append(first, len(rows))), rows[first]
-        scale = (RATE * np.minimum(1, FULL / n)).astype(np.float32)
-        self.rows[rows] += np.add.reduceat(steps, first, axis=0) * scale[:, None]
+        several = n > 1
+        if 2 * np.count_nonzero(several) < len(n):  # mostly single steps, which need no sum
+            total, some = steps.take(first, 0), np.flatnonzero(np.repeat(several, n))
+            if len(some):
+                begins = np.cumsum(n[several]) - n[several]
+                total[several] = np.add.reduceat(steps.take(some, 0), begins, axis=0)
+        else:
+            total = np.add.reduceat(steps, first, axis=0)
+        total *= (RATE * np.minimum(1, FULL / n)).astype(np.float32)[:, None]
+        total += self.rows.take(rows, 0)
+        self.rows[rows] = total
         uses[rows] += n
 
 
+def training_tasks(vocabulary: Vocabulary, cores: int) -> int:
+    """At most so many tasks train: one a core, or a multiple of that when there are many words for each row."""
+    return cores * max(1, vocabulary.total // (ROW_WORDS * vocabulary.size * cores))
+
+
 def train(documents: DataFrame) -> WindowNetwork:
     """A network that has learned from every word of ``documents``."""
     vocabulary = count_words(documents)
-    network = WindowNetwork(vocabulary)
     passes = max(1, EXAMPLES // vocabulary.total)
-    shared = documents.sparkSession.sparkContext.broadcast(network)
+    context = documents.sparkSession.sparkContext
+    shared = context.broadcast(vocabulary)  # every task makes the same first network from it
 
     def learn(batches):
-        mine = copy(shared.value)
-        mine.rows = mine.rows.copy()
+        mine = WindowNetwork(shared.value)
         uses = np.zeros(len(mine.rows), np.int64)
         for batch in small_batches(batches):
             words = Words(batch.column("text"))
@@ -201,10 +223,11 @@ def train(documents: DataFrame) -> WindowNetwork:
             for _ in range(passes):
                 for at in range(0, len(ids), STEP_WORDS):
                     mine.learn(ids[at:at + STEP_WORDS], around[:, at:at + STEP_WORDS], uses)
-        used = np.flatnonzero(uses)
+        uses[0] = 0  # where words wait that have arrived
+        used, before = np.flatnonzero(uses), WindowNetwork(shared.value)
         for at in range(0, len(used), 1 << 16):
             rows = used[at:at + (1 << 16)]
-            change = np.rint((mine.rows[rows] - shared.value.rows[rows]) * FINE)
+            change = np.rint((mine.rows[rows] - before.rows[rows]) * FINE)
             packed = np.clip(change, -32768, 32767).astype("<i2").view("<i8")
             yield row_batch(CHANGES, row=rows.astype(np.int32), n=np.minimum(uses[rows], 1 << 30).astype(np.int32),
                             **{f"packed{i}": np.ascontiguousarray(packed[:, i]) for i in range(WIDTH // 4)})
@@ -214,11 +237,12 @@ def train(documents: DataFrame) -> WindowNetwork:
 
     # As within a step: up to FULL examples of a row add up, more are averaged over the tasks.
     share = F.greatest(1 / F.count(F.lit(1)), F.least(F.lit(1.0), FULL / F.sum("n"))) / FINE
-    changes = (documents.select("text")
+    changes = (documents.select("text").coalesce(training_tasks(vocabulary, context.defaultParallelism))
                .mapInArrow(learn, "row int, n int, " + ", ".join(f"packed{i} long" for i in range(WIDTH // 4)))
                .repartition("row").groupBy("row")
                .agg(*((F.sum(value(i)) * share).cast("float").alias(f"c{i}") for i in range(WIDTH))).toArrow())
-    rows = changes.column("row").to_numpy()
+    shared.destroy()
+    network, rows = WindowNetwork(vocabulary), changes.column("row").to_numpy()
     for i in range(WIDTH):
         network.rows[rows, i] += changes.column(f"c{i}").to_numpy()
     return network

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -163,6 +164,23 @@ def test_likelihood_sees_wrong_words_of_like_frequency(spark):
     assert min(found[i] for i in range(150)) > max(found[i] for i in range(150, 155)) + 0.2
 
 
+def test_likelihood_trains_in_few_tasks_however_many_parts(spark, tmp_path):
+    def noted(batches):
+        (tmp_path / str(TaskContext.get().taskAttemptId())).touch()
+        yield from batches
+
+    rows = [(i, f"made up text number {i % 7}") for i in range(400)]
+    parts = spark.createDataFrame(rows, "doc_id long, text string").repartition(40).mapInArrow(noted, "doc_id long, text string")
+    network = scoring.train(parts)
+    assert len(network.vocabulary.hashes) == 4 + 7
+    assert len(list(tmp_path.iterdir())) == 40 + 8  # 40 count words, 8 train
+
+
+def test_training_tasks_grow_with_the_words_for_each_row():
+    vocabulary = scoring.Vocabulary(np.arange(9), np.full(9, 3200), 1, 3200)
+    assert [scoring.training_tasks(vocabulary, cores) for cores in (4, 150, 300)] == [200, 150, 300]
+
+
 def test_word_probabilities_sum_to_one():
     counts = np.array([900, 40, 40, 7, 5, 300])
     vocabulary = scoring.Vocabulary(np.arange(6) * 10, counts, 3, 4)
