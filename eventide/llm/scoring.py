@@ -18,6 +18,8 @@ tasks follows the ratio of words to rows, not the number of files.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,6 +33,7 @@ LEAST = 5
 SIDES = (-2, -1, 1, 2)  # places of the neighbours
 WIDTH = 16  # length of a row; the last value of an output row is its bias
 STEP_WORDS = 1 << 16  # examples per training step
+LONG_RUN = 512  # from so many words below each node on, nodes are handled one by one
 SCORE_WORDS = 1 << 14  # words scored at once
 RATE, FULL = 0.1, 20  # in one step, up to FULL examples of a row add up; more are averaged
 ROW_WORDS = 16  # beyond one task a core, each task learns from at least so many words for each word of the vocabulary
@@ -100,9 +103,12 @@ class Vocabulary:
     def ids(self, words: Words) -> np.ndarray:
         if not len(self.hashes):
             return np.full(len(words), self.rare, np.int32)
-        hashes = words.hashes.view(np.int64)
+        order = np.argsort(words.hashes.view(np.int64))  # words looked up in order are found in the processor's cache
+        hashes = words.hashes.view(np.int64)[order]
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.rank[at], np.int32(self.rare))
+        ids = np.empty(len(order), np.int32)
+        ids[order] = np.where(self.hashes[at] == hashes, self.rank[at], np.int32(self.rare))
+        return ids
 
     def neighbours(self, words: Words, ids: np.ndarray) -> np.ndarray:
         """For each of ``SIDES``, the word at that distance within the same text."""
@@ -133,6 +139,16 @@ def in_order(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return both & 0xFFFFFFFF, (both >> 32).astype(np.int32)
 
 
+def run_starts(rows: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+
+
+def run_sums(steps: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of each run of rows; complex numbers add two columns at once."""
+    return np.add.reduceat(steps.view(np.complex64), first, axis=0).view(np.float32)
+
+
 class WindowNetwork:
     """Rows for the words around, one hidden layer, and a row for each node of the tree.
 
@@ -172,12 +188,21 @@ class WindowNetwork:
         hidden = self.hidden(around)
         back = np.zeros_like(hidden)
         for start, node, right in self.vocabulary.turns(ids):
-            here, out = hidden[start:], self.rows.take(node, 0)
+            here, first = hidden[start:], run_starts(node)
+            if len(first) * LONG_RUN < len(node):
+                for a, b in pairwise([*first.tolist(), len(node)]):
+                    if node[a]:
+                        row = self.rows[node[a]]
+                        wrong = right[a:b] - 1 / (1 + np.exp(-(here[a:b] @ row)))
+                        back[start + a:start + b] += wrong[:, None] @ row[None]
+                        row += wrong @ here[a:b] * np.float32(RATE * min(1, FULL / (b - a)))
+                        uses[node[a]] += b - a
+                continue
+            out = self.rows.take(node, 0)
             wrong = right - 1 / (1 + np.exp(-np.einsum("ij,ij->i", here, out)))
-            wrong = (wrong * (node > 0)).astype(np.float32)[:, None]
-            out *= wrong
-            back[start:] += out
-            self._move(node, np.multiply(here, wrong, out=out), uses)
+            wrong = (wrong * (node > 0)).astype(np.float32)
+            back[start:] += np.einsum("ij,i->ij", out, wrong)
+            self._move(node, np.einsum("ij,i->ij", here, wrong, out=out), uses)
         back *= 1 - hidden**2
         steps = (back @ ROTATIONS.T).reshape(-1, WIDTH)
         order, rows = in_order(self.vocabulary.size + around.T.ravel())
@@ -185,16 +210,16 @@ class WindowNetwork:
 
     def _move(self, rows: np.ndarray, steps: np.ndarray, uses: np.ndarray) -> None:
         """Add to each row its steps; equal rows stand together."""
-        first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+        first = run_starts(rows)
         n, rows = np.diff(np.append(first, len(rows))), rows[first]
         several = n > 1
         if 2 * np.count_nonzero(several) < len(n):  # mostly single steps, which need no sum
             total, some = steps.take(first, 0), np.flatnonzero(np.repeat(several, n))
             if len(some):
                 begins = np.cumsum(n[several]) - n[several]
-                total[several] = np.add.reduceat(steps.take(some, 0), begins, axis=0)
+                total[several] = run_sums(steps.take(some, 0), begins)
         else:
-            total = np.add.reduceat(steps, first, axis=0)
+            total = run_sums(steps, first)
         total *= (RATE * np.minimum(1, FULL / n)).astype(np.float32)[:, None]
         total += self.rows.take(rows, 0)
         self.rows[rows] = total
@@ -262,7 +287,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
             words = Words(batch.column("text"))
             ids = network.vocabulary.ids(words)
             around, logs = network.vocabulary.neighbours(words, ids), np.empty(len(ids))
-            order = np.argsort(ids)  # words below one node share its row in the processor's cache
+            order, _ = in_order(ids)  # words below one node share its row in the processor's cache
             for at in range(0, len(ids), SCORE_WORDS):
                 some = order[at:at + SCORE_WORDS]
                 logs[some] = network.log_probabilities(ids[some], around[:, some])

@@ -176,6 +176,19 @@ def test_likelihood_trains_in_few_tasks_however_many_parts(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 40 + 8  # 40 count words, 8 train
 
 
+def test_training_step_is_equal_node_by_node_and_level_by_level(monkeypatch):
+    rng, learned = np.random.default_rng(4), []
+    vocabulary = scoring.Vocabulary(np.arange(40), rng.integers(5, 900, 40), 3, 4)
+    ids, around = rng.integers(0, 41, 3000).astype(np.int32), rng.integers(0, 42, (4, 3000)).astype(np.int32)
+    for long_run in (0, 1 << 30):
+        monkeypatch.setattr(scoring, "LONG_RUN", long_run)
+        network, uses = scoring.WindowNetwork(vocabulary), np.zeros(83, np.int64)
+        network.learn(ids, around, uses)
+        learned.append((network.rows, uses[1:]))
+    assert np.allclose(learned[0][0], learned[1][0], atol=1e-5) and (learned[0][1] == learned[1][1]).all()
+    assert learned[0][1][40:].sum() == 4 * 3000
+
+
 def test_training_tasks_grow_with_the_words_for_each_row():
     vocabulary = scoring.Vocabulary(np.arange(9), np.full(9, 3200), 1, 3200)
     assert [scoring.training_tasks(vocabulary, cores) for cores in (4, 150, 300)] == [200, 150, 300]
