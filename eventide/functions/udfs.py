sensor_id_parts: define split_parts in SQL instead of Python

Symptom: sensor_id_parts took 6269 CPU seconds a GB for cutting short ids at underscores.
Evidence: 5722 of the 5793 task seconds a GB were Python CPU in ArrowEvalPythonUDTF, which builds an Arrow batch for every single row.
Fix: split_parts is still registered by name and called with LATERAL, but written in SQL, so Spark plans it as one Generate within the scan.
Effect: at 1 GB of input CPU 1056 -> 75 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 92 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4685 -> 154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 229 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 969 -> 92 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 86 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,8 +2,9 @@
 
 Each has a built-in twin (``char_length``, ``explode(split(...))``, ``avg``)
 that plans stay inside code generation; the registered forms exist for users
-who extend the SQL surface with their own functions. All are vectorised
-(Arrow batches) rather than row-at-a-time.
+who extend the SQL surface with their own functions. Those in Python are
+vectorised (Arrow batches) rather than row-at-a-time. Spark can call a table
+function in Python only once per row, so ``split_parts`` is written in SQL.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.functions import pandas_udf
 
 
 @pandas_udf(T.IntegerType())
@@ -31,30 +32,17 @@ def weighted_mean(total: pd.Series, count: pd.Series) -> float:
     return float(total.sum()) / float(n) if n else None
 
 
-@udtf(returnType=T.StructType([T.StructField("word", T.StringType()),
-                               T.StructField("length", T.IntegerType())]),
-      useArrow=True)
-class SplitParts:
-    """Pieces of a string cut at '_' with their lengths.
-
-    Trailing empty pieces are dropped, other empty pieces kept; a string
-    without '_' is one piece.
-    """
-
-    def eval(self, text: str):
-        if text is None:
-            return
-        if "_" not in text:
-            yield text, len(text)
-            return
-        pieces = text.split("_")
-        while pieces and pieces[-1] == "":
-            pieces.pop()
-        for piece in pieces:
-            yield piece, len(piece)
+# Pieces of a text cut at '_' with their lengths. Empty pieces at the end are dropped, others
+# kept; a text without '_' is one piece. The pieces are made within ``explode``: put into a
+# WHERE of the function, the same condition would make Spark join the pieces to the calling table.
+SPLIT_PARTS = """
+CREATE OR REPLACE TEMPORARY FUNCTION split_parts(text STRING) RETURNS TABLE(word STRING, length INT)
+RETURN SELECT word, char_length(word)
+       FROM explode(split(if(text = '', text, nullif(trim(TRAILING '_' FROM text), '')), '_')) AS pieces(word)
+"""
 
 
 def register_all(spark: SparkSession) -> None:
     spark.udf.register("text_length", text_length)
     spark.udf.register("weighted_mean", weighted_mean)
-    spark.udtf.register("split_parts", SplitParts)
+    spark.sql(SPLIT_PARTS)

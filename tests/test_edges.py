@@ -21,6 +21,18 @@ def test_word_cutting(spark):
     assert (3, 1, "", 2) in occ and (3, 3, "", 3) in occ and (5, 2, "é", 2) in occ
 
 
+def test_id_parts_are_cut_within_the_scan(spark):
+    at = dt.datetime(2024, 3, 4)
+    ids = ["a_1", "", "_", "__", "_a__b__", "plain", None, " é_😀x_ ", "__\n", "a_1"]
+    d = write_tables(spark, sensor_readings=[(i, 1, 1, at, seq) for seq, i in enumerate(ids)])
+    parts = sensors.sensor_id_parts(spark, d)
+    assert collect(parts, "seq", "word", "length") == [
+        (0, "1", 1), (0, "a", 1), (1, "", 0), (4, "", 0), (4, "", 0), (4, "a", 1), (4, "b", 1), (5, "plain", 5),
+        (7, " ", 1), (7, " é", 2), (7, "😀x", 2), (8, "", 0), (8, "", 0), (8, "\n", 1), (9, "1", 1), (9, "a", 1)]
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and not any(step in plan for step in ("Python", "Join", "Exchange"))
+
+
 def test_access_log_validation(spark):
     # invented log lines; some deliberately broken
     lines = [
