sensor_running_top3: find the highest levels with window maxima

Symptom: sensor_running_top3 took 838 CPU seconds a GB and shuffled 11.7 MB for 693302 readings, much of it in work that rises with every reading.
Evidence: over half of the CPU time was Python sorting a short list per reading, and all levels of a chunk were collected and shuffled to find its three highest.
Fix: each place is a running maximum over the same sorted rows, only the three highest levels of a chunk are shuffled ahead, and they enter later chunks as rows instead of by a join.
Effect: at 1 GB of input CPU 560 -> 158 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 39 -> 4 s, peak JVM execution memory of a task 155 -> 84 MB; at 6 GB of input CPU 3882 -> 360 s, shuffle 0.71 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 310 -> 12 s, peak JVM execution memory of a task 405 -> 369 MB; with hot keys, at 1 GB of input CPU 483 -> 149 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 32 -> 3 s, peak JVM execution memory of a task 155 -> 84 MB.

@@ -1,12 +1,28 @@
-"""Values that depend on the order of rows, run on bounded chunks with Arrow batches."""
+"""The highest values of a key so far, in order of arrival, found on bounded chunks of its rows."""
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import CHUNK, chunk_of, chunk_width
+from eventide.operators.windows import top_n
+
+
+def _keep_highest(df: DataFrame, value: str, places: list[str], order: WindowSpec) -> DataFrame:
+    """Add the highest values up to each row as the columns ``places``, highest first.
+
+    A value enters at the first place. Every place keeps the higher of what it holds and what
+    enters, and passes the lower one on to the next, so it holds the maximum of all that
+    entered it: a running maximum per place, all over the same sorted rows.
+    """
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    entering = F.col(value)
+    for place in places:
+        df = df.withColumn("_enters", entering).withColumn("_held", F.max("_enters").over(earlier))
+        df = df.withColumn(place, F.greatest("_held", "_enters"))
+        entering = F.when(F.col("_held").isNotNull() & F.col("_enters").isNotNull(), F.least("_held", "_enters"))
+    return df.drop("_enters", "_held")
 
 
 def running_top_k(df: DataFrame, keys: list[str], value: str, k: int,
@@ -15,48 +31,27 @@ def running_top_k(df: DataFrame, keys: list[str], value: str, k: int,
     """After every row, the ``k`` largest values of its key so far (seq order).
 
     Equal values are counted separately; missing places are null. The key is
-    cut into seq chunks: a chunk's own top ``k`` is a plain aggregate, the
-    carry-in from earlier chunks folds those small per-chunk lists, and each
-    chunk is then scanned with a ``k``-slot buffer seeded by its carry-in.
+    cut into seq chunks. The ``k`` largest values of all earlier chunks, found
+    from the ``k`` largest of each, enter a chunk as extra rows before its first
+    one. Only rows with a key and a seq belong to a history that spans chunks:
+    those without a key start anew in every chunk, and those without a seq form
+    a chunk of their own.
     """
     if width is None:
         width = chunk_width(df, seq)
+    places = [f"{prefix}{i + 1}" for i in range(k)]
     staged = df.withColumn(CHUNK, chunk_of(F.col(seq), width))
-    per_chunk = (staged.groupBy(*keys, CHUNK)
-                 .agg(F.slice(F.sort_array(F.collect_list(value), False), 1, k).alias("_best")))
-    key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    carry_schema = ", ".join([*[f"{c} {key_types[c]}" for c in keys],
-                              f"{CHUNK} long", "_carry array<int>"])
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(CHUNK)
-        carried: list[int] = []
-        out = []
-        for best in pdf["_best"]:
-            out.append(list(carried))
-            carried = sorted(carried + [int(v) for v in best], reverse=True)[:k]
-        res = pdf[[*keys, CHUNK]].copy()
-        res["_carry"] = out
-        return res
-
-    carry = per_chunk.groupBy(*keys).applyInPandas(fold, carry_schema)
-    joined = staged.join(carry, on=[*keys, CHUNK], how="left")
-    out_cols = [f"{prefix}{i + 1}" for i in range(k)]
+
+    best = top_n(staged.dropna(subset=[*keys, CHUNK]).select(*keys, CHUNK, value),
+                 [*keys, CHUNK], [F.col(value).desc()], k, "_rank")
+    by_chunk = Window.partitionBy(*keys).orderBy(CHUNK, "_rank")
+    carry = (_keep_highest(best, value, places, by_chunk)
+             .withColumn("_carry", F.lag(F.array(*places)).over(by_chunk)).where("_rank = 1")
+             .select(*keys, CHUNK, F.explode("_carry").alias(value)))
+
+    # Carried values have a chunk but no seq, which sorts them before the rows of their chunk.
+    both = staged.unionByName(carry.where(F.col(value).isNotNull()), allowMissingColumns=True)
+    within = Window.partitionBy(*keys, CHUNK).orderBy(F.col(seq).asc_nulls_first())
     others = [c for c in df.columns if c not in keys]
-    out_schema = ", ".join([*[f"{c} {key_types[c]}" for c in [*keys, *others]],
-                            *[f"{c} int" for c in out_cols]])
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(seq, kind="stable")
-        seed = pdf["_carry"].iloc[0]
-        buf = sorted([int(v) for v in seed], reverse=True) if seed is not None else []
-        tops = []
-        for v in pdf[value].to_numpy():
-            buf = sorted(buf + [int(v)], reverse=True)[:k]
-            tops.append(buf + [None] * (k - len(buf)))
-        res = pdf[[*keys, *others]].reset_index(drop=True)
-        top_frame = pd.DataFrame(tops, columns=out_cols).astype("Int32")
-        return pd.concat([res, top_frame], axis=1)
-
-    return joined.groupBy(*keys, CHUNK).applyInPandas(
-        lambda pdf: scan(pdf), out_schema)
+    return (_keep_highest(both, value, places, within)
+            .where(F.col(seq).isNotNull() | F.col(CHUNK).isNull()).select(*keys, *others, *places))

@@ -158,6 +158,22 @@ def test_running_top_k(frame, rows, width):
     assert sorted(set(got)) == want
 
 
+def test_running_top_k_of_rows_without_key_or_seq(spark):
+    rows = [(None, 0, 5), (None, 1, 7), (None, 2, 6), (None, 3, 6), ("a", None, 4), ("a", None, 4), ("a", 0, 9), ("a", 2, 1), ("a", 2, 1), ("a", 9, 3)]
+    df = spark.createDataFrame(rows, "k string, seq long, v int").coalesce(1)
+    found = lambda width: sorted(map(tuple, running_top_k(df, ["k"], "v", 2, width=width).collect()), key=repr)
+    named = [("a", None, 4, 4, None), ("a", None, 4, 4, 4), ("a", 0, 9, 9, None), ("a", 2, 1, 9, 1), ("a", 2, 1, 9, 1), ("a", 9, 3, 9, 3)]
+    assert found(2) == sorted([*named, (None, 0, 5, 5, None), (None, 1, 7, 7, 5), (None, 2, 6, 6, None), (None, 3, 6, 6, 6)], key=repr)
+    assert found(100) == sorted([*named, (None, 0, 5, 5, None), (None, 1, 7, 7, 5), (None, 2, 6, 7, 6), (None, 3, 6, 7, 6)], key=repr)
+    assert running_top_k(df.limit(0), ["k"], "v", 2).collect() == []
+
+
+def test_running_top_k_shuffles_only_the_highest_values_of_a_chunk_ahead(frame):
+    out = running_top_k(frame.where("v IS NOT NULL").select("k", "seq", "v"), ["k"], "v", 3, width=9)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "row_number(), 3, Partial" in plan and not any(step in plan for step in ("InPandas", "Join", "collect_list"))
+
+
 @pytest.mark.parametrize("size,slide", [(6, 2), (7, 2), (10, 5), (60, 5)])
 @pytest.mark.parametrize("width", [3, 100000])
 def test_hop_additive_equals_hop(frame, size, slide, width):
